@@ -37,3 +37,60 @@ def filtered_scorecard(df: DataFrame, group: Sequence[str], measures: Mapping[st
     hash aggregation, so the input is read and shuffled once.
     """
     return df.groupBy(*group).agg(*[m.alias(name) for name, m in measures.items()])
+
+
+def multi_grain(df: DataFrame, sets: Sequence[Sequence[str]], measures: Mapping[str, Column],
+                grain_col: str = "grain") -> DataFrame:
+    """Aggregate ``df`` at several groupings in one pass (GROUPING SETS).
+
+    The result carries ``grain_col``, the ``grouping_id`` bitmask, so rows of
+    different grains stay apart even when a grouping column is NULL in the
+    data.  One scan and one shuffle serve every grain.
+    """
+    cols = list(dict.fromkeys(c for s in sets for c in s))
+    return df.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in cols]).agg(
+        F.grouping_id(*[F.col(c) for c in cols]).alias(grain_col),
+        *[m.alias(name) for name, m in measures.items()],
+    )
+
+
+def grain_id(all_cols: Sequence[str], kept: Sequence[str]) -> int:
+    """The ``grouping_id`` value of the grouping set ``kept`` over ``all_cols``."""
+    n = len(all_cols)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(all_cols) if c not in kept)
+
+
+def key_drivers(df: DataFrame, dims: Sequence[str], interest: Column, metric: Column) -> DataFrame:
+    """Cube every combination of ``dims`` and explain the change from reference to interest.
+
+    Per segment with sums ``i`` (interest rows) and ``r`` (reference rows), and
+    totals ``I`` and ``R``: difference ``i - r``, contribution ``|i - r|``,
+    support ``max(i/I, r/R)`` and unexpected difference ``i - r(I - i)/(R - r)``
+    (NULL when ``R = r``); the all-segment reports ``i - r``.  ``grouping_id``
+    keeps real NULL values apart from the "all" marker.  The totals come from
+    the all-segment through a window over the cube output, whose size is the
+    product of the dimension cardinalities, not of the data.
+    """
+    from pyspark.sql import Window
+
+    cube = df.cube(*dims).agg(
+        F.grouping_id(*dims).alias("_gid"),
+        F.coalesce(F.sum(F.when(interest, metric)), F.lit(0)).alias("interest_sales"),
+        F.coalesce(F.sum(F.when(~interest, metric)), F.lit(0)).alias("reference_sales"),
+    )
+    everything = Window.partitionBy()
+    all_gid = (1 << len(dims)) - 1
+    tot_i = F.max(F.when(F.col("_gid") == all_gid, F.col("interest_sales"))).over(everything)
+    tot_r = F.max(F.when(F.col("_gid") == all_gid, F.col("reference_sales"))).over(everything)
+    i, r = F.col("interest_sales"), F.col("reference_sales")
+    out = (
+        cube.withColumn("_I", tot_i).withColumn("_R", tot_r)
+        .withColumn("difference", i - r)
+        .withColumn("contribution", F.abs(i - r))
+        .withColumn("support", F.greatest(
+            F.when(F.col("_I") != 0, i / F.col("_I")), F.when(F.col("_R") != 0, r / F.col("_R"))))
+        .withColumn("unexpected_difference", F.when(
+            F.col("_gid") == all_gid, (i - r).cast("double")).otherwise(
+            F.when(F.col("_R") != r, i - r * (F.col("_I") - i) / (F.col("_R") - r))))
+    )
+    return out.where((i != 0) | (r != 0)).drop("_I", "_R")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -10,11 +12,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def scan_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Till scan lines with resent copies removed.
+def distinct_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None,
+                where: Column | None = None) -> DataFrame:
+    """Keep one row per ``keys`` for tables whose repeated rows are identical copies.
 
-    Rows sharing a ``line_id`` are identical copies of one line, so keeping one
-    row per ``line_id`` is exact.  The shuffle is on ``line_id``, a key with no
-    hot values, so it stays balanced whatever the sku or store skew.
+    The filter and projection are applied *before* the de-duplication: for
+    identical copies that is exact, and it lets the filter reach the Parquet
+    scan and keeps the shuffle narrow.  The shuffle is on the table's own
+    row key, which has no hot values.
     """
-    return read_table(spark, root, "scan_lines").dropDuplicates(["line_id"])
+    if where is not None:
+        df = df.where(where)
+    if columns is not None:
+        cols = list(dict.fromkeys([*keys, *columns]))
+        df = df.select(*cols)
+    return df.dropDuplicates(list(keys))
+
+
+def scan_lines(spark: SparkSession, root: str, columns: Sequence[str] | None = None,
+               where: Column | None = None) -> DataFrame:
+    """Till scan lines, one row per ``line_id`` (resent copies removed)."""
+    return distinct_by(read_table(spark, root, "scan_lines"), ["line_id"], columns, where)
