@@ -71,3 +71,49 @@ def change_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], value: str)
         F.array(F.struct(F.lit("update_preimage").alias("change_type"), F.col("_o").alias(value)),
                 F.struct(F.lit("update_postimage").alias("change_type"), F.col("_n").alias(value))))
     return j.select(*keys, F.inline(rows))
+
+
+def scd2_apply(history: DataFrame | None, snapshots: DataFrame, keys: Sequence[str], value: str, version: str,
+               last_version: int | None) -> DataFrame:
+    """Apply full snapshots, in version order, to a type 2 history.
+
+    ``history`` holds ``keys``, ``value``, ``start_version`` and
+    ``end_version`` (NULL while open).  Only snapshot versions above
+    ``last_version`` are applied, so replaying an applied snapshot changes
+    nothing.  Walking the global version list: a key's first appearance
+    opens a row, an equal value (null-safe) extends it, a different value or
+    an absence closes it at that version, a reappearance opens a new row.
+
+    The walk is gaps-and-islands over a dense version index: the open rows
+    of ``history`` enter as present at ``last_version``, so islands continue
+    across batches.  Windows are per key and hold at most one row per version.
+    """
+    from pyspark.sql import Window
+
+    snaps = snapshots if last_version is None else snapshots.where(F.col(version) > last_version)
+    snaps = snaps.select(*keys, value, F.col(version).alias("_v"), F.lit(None).cast("bigint").alias("_start"))
+    if history is not None and last_version is not None:
+        open_rows = history.where(F.col("end_version").isNull()).select(
+            *keys, value, F.lit(last_version).cast("bigint").alias("_v"), F.col("start_version").alias("_start"))
+        closed = history.where(F.col("end_version").isNotNull())
+        rows = open_rows.unionByName(snaps)
+    else:
+        closed = None
+        rows = snaps
+    versions = rows.select("_v").distinct()
+    # the version list is tiny (one row per snapshot), so a global index over it is cheap
+    vidx = versions.withColumn("_i", F.row_number().over(Window.orderBy("_v")))
+    nxt = vidx.withColumn("_next_v", F.lead("_v").over(Window.orderBy("_v"))).select("_i", "_next_v")
+    rows = rows.join(F.broadcast(vidx), "_v")
+    w = Window.partitionBy(*keys).orderBy("_i")
+    start = ((F.lag("_i").over(w) != F.col("_i") - 1) | F.lag("_i").over(w).isNull()
+             | ~F.lag(value).over(w).eqNullSafe(F.col(value)))
+    rows = rows.withColumn("_new", start.cast("int"))
+    rows = rows.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    isl = rows.groupBy(*keys, "_island").agg(
+        F.min_by(F.coalesce("_start", "_v"), "_i").alias("start_version"), F.max("_i").alias("_last_i"),
+        F.first(value).alias(value))
+    isl = isl.join(F.broadcast(nxt.withColumnRenamed("_i", "_last_i")), "_last_i").select(
+        *keys, value, F.col("start_version").cast("bigint").alias("start_version"),
+        F.col("_next_v").cast("bigint").alias("end_version"))
+    return isl if closed is None else closed.unionByName(isl)
