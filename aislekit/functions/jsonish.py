@@ -51,3 +51,42 @@ def parse_json(text):
 
 def compact(value) -> str:
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
+def flatten_arrays(value):
+    """Flatten nested arrays in order without entering objects.
+
+    Yields ``(path, item)`` where ``path`` lists the array positions that lead
+    to the item.  A non-array top level is a single item with an empty path.
+    """
+    out = []
+
+    def walk(v, path):
+        if isinstance(v, list):
+            for i, x in enumerate(v):
+                walk(x, path + [i])
+        else:
+            out.append((path, v))
+
+    walk(value, [])
+    return out
+
+
+def is_number(v) -> bool:
+    return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+
+def substitution_pairs(value):
+    """Distinct (sku, sub) pairs from every object anywhere in ``value`` with a string ``sku`` and a list ``subs``."""
+    pairs = set()
+    stack = [value]
+    while stack:
+        v = stack.pop()
+        if isinstance(v, dict):
+            sku, subs = v.get("sku"), v.get("subs")
+            if isinstance(sku, str) and isinstance(subs, list):
+                pairs.update((sku, s) for s in subs if isinstance(s, str))
+            stack.extend(v.values())
+        elif isinstance(v, list):
+            stack.extend(v)
+    return sorted(pairs)
