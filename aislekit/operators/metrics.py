@@ -31,3 +31,23 @@ def binary_metrics(df: DataFrame, pred: str, actual: str, group: Sequence[str] =
     out = agg.withColumns({"precision": precision, "recall": recall, "accuracy": _div(tp + tn, n)})
     out = out.withColumn("f1", _div(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
     return out.select(*cols, "n", "tp", "fp", "fn", "tn", "precision", "recall", "accuracy", "f1")
+
+
+def regression_metrics(df: DataFrame, pred: str, actual: str, group: Sequence[str] = ()) -> DataFrame:
+    """MAE, MSE, mean squared log error, median absolute error, R squared and explained variance per group.
+
+    ``msle`` is NULL when any value is negative; R squared and explained
+    variance are NULL when their divisor is 0.  The mean of ``actual`` for the
+    R squared divisor comes from ``var_pop`` (``SS_tot = n * var_pop``).
+    """
+    a, f = F.col(actual).cast("double"), F.col(pred).cast("double")
+    e = a - f
+    agg = df.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("mse"),
+        F.min(F.least(a, f)).alias("_min"), F.avg((F.log1p(a) - F.log1p(f)) ** 2).alias("_msle"),
+        F.median(F.abs(e)).alias("median_ae"), F.sum(e * e).alias("_ssr"), F.var_pop(a).alias("_va"),
+        F.var_pop(e).alias("_ve"))
+    sst = F.col("_va") * F.col("pairs")
+    return agg.select(*group, "pairs", "mae", "mse", F.when(F.col("_min") >= 0, F.col("_msle")).alias("msle"),
+                      "median_ae", F.when(sst != 0, 1 - F.col("_ssr") / sst).alias("r2"),
+                      F.when(F.col("_va") != 0, 1 - F.col("_ve") / F.col("_va")).alias("explained_variance"))
