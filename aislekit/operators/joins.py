@@ -34,3 +34,64 @@ def latest_by(df: DataFrame, keys: Sequence[str], rank_cols: Sequence[str], valu
     """One row per key: the values of the row with the greatest ``rank_cols`` (a mergeable ``max_by``)."""
     best = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.struct(*[F.col(c) for c in rank_cols]))
     return df.groupBy(*keys).agg(best.alias("_b")).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in value_cols])
+
+
+def nearest_by_band(items: DataFrame, key: str, price: str, block: str, distance, k: int,
+                    floor_gap: int, first_radius: int = 64, growth: int = 4) -> DataFrame:
+    """Exact ``k`` nearest other items per item, for a distance that is at least the price gap and
+    at least ``floor_gap`` across blocks.
+
+    Items meet candidates through an equi-join on price buckets of width r
+    (each item looks at the 2-3 buckets covering ``[p - r, p + r]``), joined on
+    the block too while ``r < floor_gap``.  An item is settled once it has
+    ``k`` candidates at distance <= r: nothing outside the band can be that
+    close.  Unsettled items retry with a wider radius until the band covers
+    every price, so the result is exact.  ``distance(q, t)`` is a function of
+    two column prefixes returning a Column.  Ties go to the lower key.
+    """
+    from aislekit.session import storage_root
+
+    storage_root(items.sparkSession)
+    stats = items.agg(F.min(price).alias("lo"), F.max(price).alias("hi")).first()
+    if stats["lo"] is None:
+        return items.sparkSession.createDataFrame([], f"{key} string, rank int, sub_{key} string, distance bigint")
+    spread = int(stats["hi"] - stats["lo"])
+    cols = items.columns
+    q_all = items.select(*[F.col(c).alias(f"q_{c}") for c in cols])
+    t_all = items.select(*[F.col(c).alias(f"t_{c}") for c in cols])
+    pending = q_all
+    r = first_radius
+    results = []
+    while True:
+        last = r > spread + floor_gap * 4
+        w = float(r)
+        q = pending.withColumn("_b", F.explode(F.sequence(F.floor((F.col(f"q_{price}") - r) / w),
+                                                          F.floor((F.col(f"q_{price}") + r) / w))))
+        t = t_all.withColumn("_b", F.floor(F.col(f"t_{price}") / w))
+        on = ["_b"] if r >= floor_gap else ["_b", "_blk"]
+        if r < floor_gap:
+            q = q.withColumn("_blk", F.col(f"q_{block}"))
+            t = t.withColumn("_blk", F.col(f"t_{block}"))
+        pairs = q.join(t, on).where((F.col(f"q_{key}") != F.col(f"t_{key}"))
+                                    & (F.abs(F.col(f"q_{price}") - F.col(f"t_{price}")) <= r))
+        pairs = pairs.withColumn("distance", distance("q_", "t_").cast("bigint"))
+        if not last:
+            pairs = pairs.where(F.col("distance") <= r)
+        ranked = pairs.withColumn("rank", F.row_number().over(
+            Window.partitionBy(f"q_{key}").orderBy("distance", f"t_{key}")).cast("int")).where(F.col("rank") <= k)
+        ranked = ranked.withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy(f"q_{key}")))
+        ranked = ranked.checkpoint()
+        done = ranked if last else ranked.where(F.col("_found") >= k)
+        results.append(done.select(F.col(f"q_{key}").alias(key), "rank", F.col(f"t_{key}").alias(f"sub_{key}"),
+                                   "distance"))
+        if last:
+            break
+        settled = done.select(F.col(f"q_{key}").alias("_s")).distinct()
+        pending = pending.join(settled, pending[f"q_{key}"] == settled["_s"], "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
+        r *= growth
+    out = results[0]
+    for extra in results[1:]:
+        out = out.unionByName(extra)
+    return out
