@@ -117,3 +117,51 @@ def scd2_apply(history: DataFrame | None, snapshots: DataFrame, keys: Sequence[s
         *keys, value, F.col("start_version").cast("bigint").alias("start_version"),
         F.col("_next_v").cast("bigint").alias("end_version"))
     return isl if closed is None else closed.unionByName(isl)
+
+
+def bitemporal_apply(history: DataFrame | None, statements: DataFrame, keys: Sequence[str], last_batch: int | None,
+                     upto_batch: int | None = None) -> DataFrame:
+    """Apply statement batches above ``last_batch`` (up to ``upto_batch``) to a bitemporal history.
+
+    ``statements`` hold ``keys``, ``effective_day``, ``feed_batch``, ``entry_id``
+    and ``price_cents``.  For every key touched by a new batch b, the belief
+    after b uses the key's statements with ``feed_batch <= b``: per effective
+    day the latest statement (by batch, then entry) wins, each price holds until
+    the next effective day, and adjacent equal prices (null-safe) merge.  Rows
+    carry ``valid_from``/``valid_to`` (business, half-open, NULL = open) and
+    ``sys_from = b``/``sys_to`` (the key's next batch).  Open rows of touched
+    keys are closed at the key's first new batch, never deleted; untouched keys
+    are not recomputed.
+    """
+    from pyspark.sql import Window
+
+    from aislekit.operators.joins import join_null_safe
+
+    s = statements
+    if upto_batch is not None:
+        s = s.where(F.col("feed_batch") <= upto_batch)
+    new = s if last_batch is None else s.where(F.col("feed_batch") > last_batch)
+    key_batches = new.select(*keys, F.col("feed_batch").alias("b")).distinct()
+    touched = key_batches.select(*keys).distinct()
+    key_stmts = join_null_safe(s, touched, keys, "left_semi")
+    kb_all = key_stmts.select(*keys, F.col("feed_batch").alias("b")).distinct()
+    kb_all = kb_all.withColumn("sys_to", F.lead("b").over(Window.partitionBy(*keys).orderBy("b")))
+    kb = join_null_safe(kb_all, key_batches, [*keys, "b"], "left_semi")
+    belief = join_null_safe(kb, key_stmts, keys).where(F.col("feed_batch") <= F.col("b"))
+    winner = belief.groupBy(*keys, "b", "sys_to", "effective_day").agg(
+        F.max_by("price_cents", F.struct("feed_batch", "entry_id")).alias("price_cents"))
+    w = Window.partitionBy(*keys, "b").orderBy("effective_day")
+    starts = winner.withColumn("_new", F.when(
+        F.lag("price_cents").over(w).eqNullSafe(F.col("price_cents")) & F.lag("effective_day").over(w).isNotNull(),
+        0).otherwise(1))
+    isl = starts.where(F.col("_new") == 1).withColumn("valid_to", F.lead("effective_day").over(w))
+    rows = isl.select(*keys, "price_cents", F.col("effective_day").alias("valid_from"), "valid_to",
+                      F.col("b").cast("bigint").alias("sys_from"), F.col("sys_to").cast("bigint").alias("sys_to"))
+    if history is None:
+        return rows
+    first_new = key_batches.groupBy(*keys).agg(F.min("b").alias("_first"))
+    h = join_null_safe(history, first_new, keys, "left")
+    closed = h.select(*keys, "price_cents", "valid_from", "valid_to", "sys_from",
+                      F.when(F.col("sys_to").isNull(), F.col("_first")).otherwise(F.col("sys_to")).cast("bigint").alias(
+                          "sys_to"))
+    return closed.unionByName(rows)

@@ -95,3 +95,24 @@ def nearest_by_band(items: DataFrame, key: str, price: str, block: str, distance
     for extra in results[1:]:
         out = out.unionByName(extra)
     return out
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL (``<=>``), keeping one copy of each key column.
+
+    Spark plans ``<=>`` keys as ordinary hash or sort-merge join keys.
+    """
+    r = right
+    for k in keys:
+        r = r.withColumnRenamed(k, f"_r_{k}")
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    j = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return j
+    for k in keys:
+        j = j.withColumn(k, F.coalesce(left[k], F.col(f"_r_{k}")) if how in ("full_outer", "outer", "full") else
+                         (F.col(f"_r_{k}") if how in ("right", "right_outer") else left[k])).drop(f"_r_{k}")
+    return j
