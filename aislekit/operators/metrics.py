@@ -51,3 +51,21 @@ def regression_metrics(df: DataFrame, pred: str, actual: str, group: Sequence[st
     return agg.select(*group, "pairs", "mae", "mse", F.when(F.col("_min") >= 0, F.col("_msle")).alias("msle"),
                       "median_ae", F.when(sst != 0, 1 - F.col("_ssr") / sst).alias("r2"),
                       F.when(F.col("_va") != 0, 1 - F.col("_ve") / F.col("_va")).alias("explained_variance"))
+
+
+def multilabel_metrics(df: DataFrame, pred: str, actual: str) -> DataFrame:
+    """Micro precision, recall and F1 of label sets, exact matches, missed (fn) and extra (fp) labels.
+
+    A NULL prediction counts as the empty set; sets are distinct labels.
+    """
+    p = F.array_distinct(F.coalesce(F.col(pred), F.array().cast("array<string>")))
+    a = F.array_distinct(F.coalesce(F.col(actual), F.array().cast("array<string>")))
+    per = df.select(F.size(F.array_intersect(p, a)).alias("tp"), F.size(F.array_except(p, a)).alias("fp"),
+                    F.size(F.array_except(a, p)).alias("fn"), (F.array_sort(p) == F.array_sort(a)).alias("exact"))
+    agg = per.agg(F.count(F.lit(1)).alias("items"), F.sum("tp").cast("bigint").alias("tp"),
+                  F.sum("fp").cast("bigint").alias("fp"), F.sum("fn").cast("bigint").alias("fn"),
+                  F.count_if("exact").alias("exact_matches"))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    out = agg.withColumn("precision", _div(tp, tp + fp)).withColumn("recall", _div(tp, tp + fn))
+    out = out.withColumn("f1", _div(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+    return out.select("items", "tp", "fp", "fn", "precision", "recall", "f1", "exact_matches")

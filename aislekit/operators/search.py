@@ -47,3 +47,21 @@ def shared_term_ranking(queries: DataFrame, qkey: str, qterms: Column, docs: Dat
     scores = q.join(d, "term").groupBy(qkey, dkey).agg(F.count(F.lit(1)).cast("int").alias("score"))
     w = Window.partitionBy(qkey).orderBy(F.col("score").desc(), F.col(dkey))
     return scores.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
+def cosine_top_k(queries: DataFrame, qkey: str, qterms: Column, docs: DataFrame, dkey: str, dterms: Column,
+                 k: int) -> DataFrame:
+    """Top ``k`` documents per query by cosine similarity of sparse term-count vectors.
+
+    Only pairs sharing a term meet (inverted-index join), which is exact for
+    cosine: pairs sharing nothing score 0.  Ties go to the lower key.
+    """
+    q = term_counts(queries, qkey, qterms)
+    d = term_counts(docs, dkey, dterms).withColumnRenamed("n", "m")
+    qn = q.groupBy(qkey).agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("qn"))
+    dn = d.groupBy(dkey).agg(F.sqrt(F.sum(F.col("m") * F.col("m"))).alias("dn"))
+    dots = q.join(d, "term").groupBy(qkey, dkey).agg(F.sum(F.col("n") * F.col("m")).alias("dot"))
+    scored = dots.join(qn, qkey).join(dn, dkey).withColumn("similarity", F.col("dot") / (F.col("qn") * F.col("dn")))
+    w = Window.partitionBy(qkey).orderBy(F.col("similarity").desc(), F.col(dkey))
+    return scored.withColumn("retrieve_rank", F.row_number().over(w).cast("int")).where(
+        F.col("retrieve_rank") <= k).drop("dot", "qn", "dn")

@@ -317,3 +317,54 @@ def payload_slimming(spark: SparkSession, root: str) -> DataFrame:
         F.when(ok, (F.col("r.null_members") + F.col("r.null_items")) == 0).alias("complete"),
         F.when(ok, F.octet_length("attrs")).cast("int").alias("bytes_before"),
         F.col("r.bytes_after").alias("bytes_after"))
+
+
+# Badge lexicon: a badge is predicted when the lower-cased ingredients contain (or lack) these words.
+BADGE_CONTAINS = {"organic": ["organic"], "high_protein": ["protein"]}
+BADGE_LACKS = {"vegan": ["milk", "egg", "cream", "fish", "honey"], "gluten_free": ["wheat", "barley", "oats", "rye"]}
+
+
+def predicted_badges(ingredients):
+    """Badges predicted from ingredient text by the lexicon; NULL text predicts none."""
+    low = F.lower(ingredients)
+    picks = []
+    for badge, words_ in BADGE_CONTAINS.items():
+        cond = F.lit(False)
+        for w in words_:
+            cond = cond | low.contains(w)
+        picks.append(F.when(cond, F.lit(badge)))
+    for badge, words_ in BADGE_LACKS.items():
+        cond = F.lit(True)
+        for w in words_:
+            cond = cond & ~low.contains(w)
+        picks.append(F.when(cond, F.lit(badge)))
+    return F.when(ingredients.isNull(), F.array().cast("array<string>")).otherwise(
+        F.filter(F.array(*picks), lambda x: x.isNotNull()))
+
+
+def badge_multilabel_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Predict shelf badges from ingredients with a lexicon and score them against staff badges (micro averages)."""
+    from aislekit.operators.metrics import multilabel_metrics
+
+    p = read_table(spark, root, "products").where(F.col("badges").isNotNull()).select(
+        predicted_badges(F.col("ingredients")).alias("pred"), F.col("badges").alias("actual"))
+    return multilabel_metrics(p, "pred", "actual")
+
+
+BADGE_MULTILABEL_METRICS_SQL = """
+WITH p AS (SELECT list_distinct(badges) AS a, CASE WHEN ingredients IS NULL THEN [] ELSE list_filter([
+    CASE WHEN contains(lower(ingredients), 'organic') THEN 'organic' END,
+    CASE WHEN contains(lower(ingredients), 'protein') THEN 'high_protein' END,
+    CASE WHEN NOT (contains(lower(ingredients), 'milk') OR contains(lower(ingredients), 'egg') OR contains(lower(ingredients), 'cream')
+              OR contains(lower(ingredients), 'fish') OR contains(lower(ingredients), 'honey')) THEN 'vegan' END,
+    CASE WHEN NOT (contains(lower(ingredients), 'wheat') OR contains(lower(ingredients), 'barley') OR contains(lower(ingredients), 'oats')
+              OR contains(lower(ingredients), 'rye')) THEN 'gluten_free' END], lambda x: x IS NOT NULL) END AS p
+           FROM products WHERE badges IS NOT NULL),
+m AS (SELECT count(*) AS items, sum(len(list_intersect(p, a))) AS tp,
+             sum(len(list_filter(p, lambda x: NOT list_contains(a, x)))) AS fp,
+             sum(len(list_filter(a, lambda x: NOT list_contains(p, x)))) AS fn,
+             count(*) FILTER (WHERE list_sort(p) = list_sort(a)) AS exact_matches FROM p),
+r AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall FROM m)
+SELECT items, tp, fp, fn, precision, recall,
+       CASE WHEN precision + recall <> 0 THEN 2 * precision * recall / (precision + recall) END AS f1, exact_matches FROM r
+"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions.columns import round_half_away
-from aislekit.functions.text import words
-from aislekit.operators.search import shared_term_ranking, trigram_cosine_best
+from aislekit.functions.text import trigrams, words
+from aislekit.operators.search import cosine_top_k, shared_term_ranking, trigram_cosine_best
 from aislekit.sources.tables import read_table, scan_lines
 
 
@@ -244,3 +244,26 @@ WITH b AS (SELECT DISTINCT brand FROM products WHERE length(brand) > 0)
 SELECT b.brand, count(f.comment_id) AS comments, count(DISTINCT f.store_id) AS stores
 FROM b LEFT JOIN feedback f ON contains(lower(f.text), lower(b.brand)) GROUP BY 1
 """
+
+
+def vector_search_rerank(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Retrieve the top five catalog items per shopper search by vector similarity, then rerank them.
+
+    Vectors are sparse character-trigram counts of the search and of the
+    item's name and ingredients (robust to case, spacing and typos); the
+    retrieval is an exact cosine top-k over an inverted-index join.  The
+    second score is the number of distinct shared words after stop words;
+    the rerank orders by it, then by similarity, then sku.
+    """
+    queries = read_table(spark, root, "web_orders").select(F.explode("searches").alias("query")).where(
+        F.col("query").isNotNull()).distinct()
+    docs = read_table(spark, root, "products").select(
+        "sku", F.concat(F.col("name"), F.lit(" "), F.coalesce("ingredients", F.lit(""))).alias("doc"))
+    top = cosine_top_k(queries, "query", trigrams(F.col("query")), docs, "sku", trigrams(F.col("doc")), k)
+    words_q = queries.select("query", F.array_distinct(_search_words(F.col("query"))).alias("qw"))
+    words_d = docs.select("sku", F.array_distinct(_search_words(F.col("doc"))).alias("dw"))
+    j = top.join(words_q, "query").join(words_d, "sku").withColumn(
+        "rerank_score", F.size(F.array_intersect("qw", "dw")).cast("int"))
+    w = Window.partitionBy("query").orderBy(F.col("rerank_score").desc(), F.col("similarity").desc(), F.col("sku"))
+    return j.select("query", "retrieve_rank", F.row_number().over(w).cast("int").alias("rerank"), "sku",
+                    "similarity", "rerank_score")
