@@ -94,3 +94,12 @@ def key_drivers(df: DataFrame, dims: Sequence[str], interest: Column, metric: Co
             F.when(F.col("_R") != r, i - r * (F.col("_I") - i) / (F.col("_R") - r))))
     )
     return out.where((i != 0) | (r != 0)).drop("_I", "_R")
+
+
+def union_tagged(named: Mapping[str, DataFrame], label: str = "report") -> DataFrame:
+    """Stack same-shaped reports by column name, each row labelled with its report's name."""
+    out = None
+    for name, df in named.items():
+        tagged = df.select(F.lit(name).alias(label), *df.columns)
+        out = tagged if out is None else out.unionByName(tagged)
+    return out

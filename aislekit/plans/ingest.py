@@ -58,19 +58,22 @@ def compressed_archive(spark: SparkSession, root: str, level: int = 3) -> DataFr
     """Archive each export file's rows as Zstandard Parquet, read every archive back and prove the round trip.
 
     Rows are hash-partitioned by source file, so each file's archive is
-    written by one task as one file.  The round trip is an exact multiset
-    comparison (``exceptAll`` both ways); sizes are the text size of the rows
-    and the archive's file size.
+    written by one task as one file.  The archives are listed and read once;
+    the round trip is an exact multiset comparison: rows written count +1 and
+    rows read back -1, grouped on every column, and any non-zero group marks
+    its file.  Sizes are the text size of the rows and the archive's file size.
     """
     raw = read_table(spark, root, "scan_lines")
     base = job_dir(spark, "scan_archive")
     (raw.repartition("source_file").write.mode("overwrite").option("compression", "zstd")
      .option("parquet.compression.codec.zstd.level", str(level)).partitionBy("source_file").parquet(base))
-    back = spark.read.schema(raw.schema).parquet(base).select(*raw.columns)
-    sizes = (spark.read.parquet(base).select("source_file", "_metadata.file_path", "_metadata.file_size").distinct()
-             .groupBy("source_file").agg(F.sum("file_size").alias("archive_bytes")))
-    diff = raw.exceptAll(back).unionByName(back.exceptAll(raw)).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("_diff"))
+    stored = spark.read.schema(raw.schema).parquet(base).select(
+        *raw.columns, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size"))
+    sizes = stored.groupBy("source_file", "_path").agg(F.max("_size").alias("_size")).groupBy("source_file").agg(
+        F.sum("_size").alias("archive_bytes"))
+    signed = raw.withColumn("_w", F.lit(1)).unionByName(stored.select(*raw.columns).withColumn("_w", F.lit(-1)))
+    diff = signed.groupBy(*raw.columns).agg(F.sum("_w").alias("_net")).where(F.col("_net") != 0).groupBy(
+        "source_file").agg(F.count(F.lit(1)).alias("_diff"))
     text = F.octet_length(F.to_csv(F.struct(*[F.col(c).cast("string") for c in raw.columns])))
     per = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.sum(text + 1).alias("raw_bytes"))
     j = per.join(sizes, "source_file", "left").join(diff, "source_file", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions.columns import day_of, round_half_away
-from aislekit.operators.aggregates import grain_id, key_drivers, multi_grain, time_bucket_summary
+from aislekit.operators.aggregates import grain_id, key_drivers, multi_grain, time_bucket_summary, union_tagged
 from aislekit.session import job_dir
 from aislekit.sources.tables import read_table, scan_lines
 
@@ -294,16 +294,15 @@ def basket_reports(spark: SparkSession, root: str) -> DataFrame:
         {"lines": F.count(F.lit(1)), "baskets": F.countDistinct("basket_id"), "amount_cents": F.sum("amount_cents")},
     )
     g = F.col("grain")
-    store = grains.where(g == grain_id(dims, ["store_id"])).select(
-        F.lit("store").alias("report"), F.col("store_id").alias("group_key"), "lines", "baskets", "amount_cents")
-    category = grains.where(g == grain_id(dims, ["category"])).select(
-        F.lit("category").alias("report"), F.col("category").alias("group_key"), "lines", "baskets", "amount_cents")
+    measures = ["lines", "baskets", "amount_cents"]
+    store = grains.where(g == grain_id(dims, ["store_id"])).select(F.col("store_id").alias("group_key"), *measures)
+    category = grains.where(g == grain_id(dims, ["category"])).select(F.col("category").alias("group_key"), *measures)
     sizes = (grains.where(g == grain_id(dims, ["basket_id"]))
              .groupBy("lines").agg(F.sum("lines").alias("l"), F.count(F.lit(1)).alias("baskets"),
                                    F.sum("amount_cents").alias("amount_cents"))
-             .select(F.lit("basket_size").alias("report"), F.col("lines").cast("string").alias("group_key"),
-                     F.col("l").cast("bigint").alias("lines"), "baskets", "amount_cents"))
-    return store.unionByName(category).unionByName(sizes)
+             .select(F.col("lines").cast("string").alias("group_key"), F.col("l").cast("bigint").alias("lines"),
+                     "baskets", "amount_cents"))
+    return union_tagged({"store": store, "category": category, "basket_size": sizes})
 
 
 BASKET_REPORTS_SQL = """
