@@ -33,7 +33,9 @@ def scan_export_load(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "scan_export_load")
     raw.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
     clean = raw.where(F.col("reason").isNull()).drop("reason").withColumn("scan_day", day_of("scanned_at"))
-    clean.write.mode("overwrite").partitionBy("store_id", "scan_day").parquet(f"{base}/scans")
+    # cluster rows on the partition columns so each folder gets few files; AQE still splits a hot store-day
+    clean.hint("rebalance", "store_id", "scan_day").write.mode("overwrite").partitionBy(
+        "store_id", "scan_day").parquet(f"{base}/scans")
     schema = T.StructType([*SCAN_LINES.fields, T.StructField("scan_day", T.DateType())])
     return spark.read.schema(schema).parquet(f"{base}/scans").select(*[f.name for f in schema.fields])
 
@@ -167,7 +169,8 @@ def nightly_sales_mart(spark: SparkSession, root: str) -> DataFrame:
     good = raw.where(F.col("reason").isNull()).withColumn("scan_day", day_of("scanned_at"))
     cutoff = F.lit(MART_CUTOFF).cast("timestamp_ntz")
     mart = f"{base}/mart"
-    _mart(good.where(F.col("loaded_at") < cutoff)).write.mode("overwrite").partitionBy("scan_day").parquet(mart)
+    _mart(good.where(F.col("loaded_at") < cutoff)).hint("rebalance", "scan_day").write.mode("overwrite").partitionBy(
+        "scan_day").parquet(mart)
     # the second run replays the same night and must change nothing
     for night in (1, 2):
         touched = good.where(F.col("loaded_at") >= cutoff).select("store_id", "scan_day").distinct()
@@ -176,9 +179,9 @@ def nightly_sales_mart(spark: SparkSession, root: str) -> DataFrame:
                                                                                  "left_anti")
         fresh = _mart(good.join(touched, ["store_id", "scan_day"], "left_semi"))
         stage = f"{base}/stage{night}"
-        old.unionByName(fresh).write.mode("overwrite").partitionBy("scan_day").parquet(stage)
-        (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("scan_day").parquet(mart))
+        old.unionByName(fresh).hint("rebalance", "scan_day").write.mode("overwrite").partitionBy("scan_day").parquet(stage)
+        (spark.read.parquet(stage).hint("rebalance", "scan_day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("scan_day").parquet(mart))
     out = spark.read.parquet(mart)
     return out.select("store_id", F.col("scan_day").cast("date").alias("scan_day"), "sku", "lines", "units",
                       "returns", "amount_cents", "discount_cents")
