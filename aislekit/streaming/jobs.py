@@ -39,7 +39,7 @@ def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
 
 
 def store_sales_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                       max_files: int | None = 4) -> DataFrame:
+                       max_files: int | None = None) -> DataFrame:
     """Store-day sales totals over a scan-line stream: a line_id counts the first time it arrives, late lines
     update the day they were scanned (no watermark drops them).  Returns the published table."""
     lines = _source(spark, source, schema, max_files).dropDuplicates(["line_id"])
@@ -89,7 +89,7 @@ def _trip_update(key, batches, state):
 
 
 def trip_sessions_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                         max_files: int | None = 4) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Shopping trips per loyalty card over a scan-line stream; late lines can merge earlier trips.
 
     Per-customer trip lists live in ``applyInPandasWithState`` state, so each
@@ -141,7 +141,7 @@ def _file_update(key, batches, state):
 
 
 def newest_file_wins_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                            max_files: int | None = 4) -> DataFrame:
+                            max_files: int | None = None) -> DataFrame:
     """Store price files where each file's newest version replaces all its earlier rows; skus missing from the
     winning version vanish and a late older version is ignored.  State is per file (store, feed)."""
     s = _source(spark, source, schema, max_files).where(F.col("scope") == "store").dropDuplicates(["entry_id"])
@@ -175,7 +175,7 @@ def hashed_text_vector(text, dim: int = FEATURE_DIM):
 
 
 def incremental_features_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                                max_files: int | None = 4) -> DataFrame:
+                                max_files: int | None = None) -> DataFrame:
     """Fill a hashed text vector for catalog rows as they arrive; the table grows one micro-batch at a time."""
     rows = _source(spark, source, schema, max_files).select(
         "sku", hashed_text_vector(F.concat_ws(" ", "name", "ingredients")).alias("features"))
