@@ -257,7 +257,10 @@ def campaign_reach_measures(spark: SparkSession, root: str) -> DataFrame:
         F.sum("amount_cents").alias("spend_cents"),
     )
     naive_all = per_campaign.agg(F.sum("naive_spend_cents").alias("naive_spend_cents"))
-    all_row = overall.join(naive_all, how="inner").select(F.lit(None).cast("string").alias("campaign"), "*")
+    # two one-row aggregates side by side: stack them and take each column's only non-NULL value
+    both = overall.unionByName(naive_all, allowMissingColumns=True)
+    all_row = both.agg(*[F.max(c).alias(c) for c in ["members", "buyers", "baskets", "spend_cents", "naive_spend_cents"]])
+    all_row = all_row.select(F.lit(None).cast("string").alias("campaign"), "*")
     return per_campaign.unionByName(all_row)
 
 

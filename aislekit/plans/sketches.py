@@ -76,9 +76,10 @@ def coupon_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
                             ).groupBy("campaign", spend.store_id).agg(F.sum("spend").alias("reached_spend_cents"))
     per_store = st.select("campaign", "store_id", reached.alias("reached"), missed.alias("missed"),
                           outside.alias("outside")).join(st_spend, ["campaign", "store_id"], "left")
-    chain_aud = members.groupBy("campaign").agg(F.theta_sketch_agg("customer_id").alias("a")).withColumn("_one", F.lit(1))
-    chain_buy = spend.agg(F.theta_sketch_agg("customer_id").alias("b")).withColumn("_one", F.lit(1))
-    ch = chain_aud.join(F.broadcast(chain_buy), "_one")
+    chain_aud = members.groupBy("campaign").agg(F.theta_sketch_agg("customer_id").alias("a"))
+    # the chain-wide buyer sketch is one value of bounded size (theta sketches cap their entries)
+    chain_buy = spend.agg(F.theta_sketch_agg("customer_id").alias("b")).first()["b"]
+    ch = chain_aud.withColumn("b", F.lit(chain_buy) if chain_buy is not None else F.theta_difference("a", "a"))
     r2, m2, o2 = theta_counts(F.col("a"), F.col("b"))
     per_customer = spend.groupBy("customer_id").agg(F.sum("spend").alias("spend"))
     ch_spend = members.select("campaign", "customer_id").distinct().join(per_customer, "customer_id").groupBy(

@@ -22,8 +22,9 @@ def receipt_line_matcher(spark: SparkSession, root: str) -> DataFrame:
         F.col("till_text").isNotNull() & (F.col("till_text") != "")).distinct()
     names = read_table(spark, root, "products").select("sku", "name")
     best = trigram_cosine_best(texts, "till_text", "till_text", names, "sku", "name")
-    cat = names.agg(F.min("sku").alias("_lowest"), F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    j = texts.join(best, "till_text", "left").withColumn("_one", F.lit(1)).join(F.broadcast(cat), "_one")
+    cat = names.agg(F.min("sku").alias("_lowest"), F.count(F.lit(1)).alias("_n")).first()
+    j = texts.join(best, "till_text", "left").withColumn("_lowest", F.lit(cat["_lowest"])).withColumn(
+        "_n", F.lit(cat["_n"]))
     second = F.when(F.col("matched") >= 2, F.col("second")).when(F.col("_n") >= 2, F.lit(0.0))
     margin = F.when(second.isNull(), F.col("score")).otherwise(F.col("score") - second)
     return j.select("till_text", F.coalesce("best", "_lowest").alias("sku"),
@@ -227,8 +228,9 @@ def catalog_mentions(spark: SparkSession, root: str) -> DataFrame:
     brands = brands.withColumn("_low", F.lower("brand")).withColumn("_k", F.least(F.length("_low"), F.lit(3)))
     brands = brands.withColumn("_key", F.col("_low").substr(F.lit(1), F.col("_k")))
     fb = read_table(spark, root, "feedback").select("comment_id", "store_id", F.lower("text").alias("_t"))
-    ks = brands.select("_k").distinct()
-    grams = (fb.join(F.broadcast(ks), F.length("_t") >= F.col("_k"))
+    lengths = sorted(r[0] for r in brands.select("_k").distinct().collect())
+    grams = (fb.withColumn("_k", F.explode(F.array(*[F.lit(k) for k in lengths])))
+             .where(F.length("_t") >= F.col("_k"))
              .select("comment_id", "store_id", "_t", "_k",
                      F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("_t") - F.col("_k") + 1),
                                                             lambda i: F.col("_t").substr(i, F.col("_k"))))).alias("_key")))
