@@ -164,21 +164,28 @@ FEATURE_DIM = 64
 FEATURE_SCHEMA = "sku string, features array<float>"
 
 
-def hashed_text_vector(text, dim: int = FEATURE_DIM):
-    """L2-normalised hashed bag of lower-case words (a-z0-9 runs) as ``array<float>``."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("([a-z0-9]+)"), 1)
-    idx = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(dim)).cast("int"))
-    counts = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                         lambda i: F.size(F.filter(idx, lambda j: j == i)).cast("float"))
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda a, x: a + x * x))
-    return F.when(F.size(words) > 0, F.transform(counts, lambda x: (x / norm).cast("float")))
+def hashed_text_vectors(df: DataFrame, text: str, out: str = "features", dim: int = FEATURE_DIM) -> DataFrame:
+    """Add ``out``: the L2-normalised hashed bag of lower-case words (a-z0-9 runs) of ``text`` as ``array<float>``.
+
+    Spark ML's tokenizer, feature hashing and normaliser make one pass per
+    row; rows without words get NULL.
+    """
+    from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+    from pyspark.ml.functions import vector_to_array
+
+    tok = RegexTokenizer(inputCol=text, outputCol="_tokens", pattern="[a-z0-9]+", gaps=False, toLowercase=True)
+    tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim)
+    norm = Normalizer(inputCol="_tf", outputCol="_vec", p=2.0)
+    v = norm.transform(tf.transform(tok.transform(df.withColumn(text, F.coalesce(F.col(text), F.lit(""))))))
+    vec = F.when(F.size("_tokens") > 0, vector_to_array("_vec", "float32"))
+    return v.withColumn(out, vec).drop("_tokens", "_tf", "_vec")
 
 
 def incremental_features_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
                                 max_files: int | None = None) -> DataFrame:
     """Fill a hashed text vector for catalog rows as they arrive; the table grows one micro-batch at a time."""
-    rows = _source(spark, source, schema, max_files).select(
-        "sku", hashed_text_vector(F.concat_ws(" ", "name", "ingredients")).alias("features"))
+    rows = hashed_text_vectors(_source(spark, source, schema, max_files).select(
+        "sku", F.concat_ws(" ", "name", "ingredients").alias("_text")), "_text").select("sku", "features")
     table = SnapshotTable(spark, out, FEATURE_SCHEMA)
     _run(rows.writeStream.outputMode("append").foreachBatch(keyed_upsert(table, ["sku"])), checkpoint)
     return table.read()
