@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aislekit.functions.columns import day_of, round_half_away
 from aislekit.operators.aggregates import grain_id, key_drivers, multi_grain, time_bucket_summary, union_tagged
 from aislekit.session import job_dir
-from aislekit.sources.tables import read_table, scan_lines
+from aislekit.sources.tables import read_table, scan_lines, scan_lines_by
 
 
 def _products(spark, root, *cols):
@@ -119,7 +119,7 @@ def basket_allergens(spark: SparkSession, root: str) -> DataFrame:
     """
     products = read_table(spark, root, "products").select(
         "sku", "category", _norm_allergens(F.col("allergens")).alias("tags"))
-    pairs = scan_lines(spark, root, ["basket_id", "sku"]).select("basket_id", "sku").distinct()
+    pairs = scan_lines_by(spark, root, "basket_id", ["sku"]).select("basket_id", "sku").distinct()
     baskets = (pairs.join(products.select("sku", "tags"), "sku")
                .select("basket_id", F.explode_outer("tags").alias("tag"))
                .groupBy("basket_id").agg(F.collect_set("tag").alias("set"))
@@ -239,8 +239,8 @@ def campaign_reach_measures(spark: SparkSession, root: str) -> DataFrame:
     shoppers = read_table(spark, root, "shoppers").select(
         "customer_id", F.array_distinct(F.filter("campaigns", lambda x: x.isNotNull())).alias("c"))
     members = shoppers.select("customer_id", F.explode("c").alias("campaign"))
-    lines = scan_lines(spark, root, ["customer_id", "basket_id", "amount_cents"],
-                       where=F.col("customer_id").isNotNull())
+    lines = scan_lines_by(spark, root, "customer_id", ["basket_id", "amount_cents"],
+                          where=F.col("customer_id").isNotNull())
     flat = members.join(lines, "customer_id", "left")
     per_campaign = flat.groupBy("campaign").agg(
         F.countDistinct("customer_id").alias("members"),
@@ -509,7 +509,7 @@ def basket_bands_describe(spark: SparkSession, root: str) -> DataFrame:
     ``ceil(q * n)``); it aggregates value counts partially, so memory follows
     the number of distinct totals, not the number of baskets.
     """
-    totals = scan_lines(spark, root, ["store_id", "basket_id", "amount_cents"]).groupBy("store_id", "basket_id").agg(
+    totals = scan_lines_by(spark, root, "basket_id", ["store_id", "amount_cents"]).groupBy("store_id", "basket_id").agg(
         F.sum("amount_cents").alias("v"))
     q = {k: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY v)").cast("bigint")
          for k, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))}

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from aislekit.functions.columns import week_start
 from aislekit.operators.sketches import kll_build, kll_merge, kll_quantile, kll_rank, theta_counts
 from aislekit.session import job_dir
-from aislekit.sources.tables import read_table, scan_lines
+from aislekit.sources.tables import read_table, scan_lines_by
 
 DELIVERY_THRESHOLDS = [3500, 5000, 7500]
 
 
 def store_day_basket_sketches(spark: SparkSession, root: str) -> DataFrame:
     """Store one KLL sketch of basket totals per store and day (the day of the basket's first scan)."""
-    lines = scan_lines(spark, root, ["basket_id", "store_id", "scanned_at", "amount_cents"])
+    lines = scan_lines_by(spark, root, "basket_id", ["store_id", "scanned_at", "amount_cents"])
     baskets = lines.groupBy("basket_id").agg(
         F.sum("amount_cents").alias("total"), F.min_by("store_id", "scanned_at").alias("store_id"),
         F.to_date(F.min("scanned_at")).alias("day"))
@@ -63,8 +63,8 @@ def coupon_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
     members = read_table(spark, root, "shoppers").select(
         "customer_id", "home_store", F.explode(F.array_distinct(F.filter("campaigns", lambda x: x.isNotNull()))).alias(
             "campaign"))
-    spend = scan_lines(spark, root, ["customer_id", "store_id", "amount_cents"],
-                       where=F.col("customer_id").isNotNull()).groupBy("customer_id", "store_id").agg(
+    spend = scan_lines_by(spark, root, "customer_id", ["store_id", "amount_cents"],
+                          where=F.col("customer_id").isNotNull()).groupBy("customer_id", "store_id").agg(
         F.sum("amount_cents").alias("spend"))
     aud = members.groupBy("campaign", F.col("home_store").alias("store_id")).agg(
         F.theta_sketch_agg("customer_id").alias("a"))

@@ -33,3 +33,21 @@ def scan_lines(spark: SparkSession, root: str, columns: Sequence[str] | None = N
                where: Column | None = None) -> DataFrame:
     """Till scan lines, one row per ``line_id`` (resent copies removed)."""
     return distinct_by(read_table(spark, root, "scan_lines"), ["line_id"], columns, where)
+
+
+def scan_lines_by(spark: SparkSession, root: str, key: str, columns: Sequence[str] | None = None,
+                  where: Column | None = None) -> DataFrame:
+    """Scan lines hash-partitioned on ``key``, with copies removed in that same shuffle.
+
+    Copies of a line share every column, so they share ``key``: removing them
+    within each ``key`` partition is exact, and a later grouping or window on
+    ``key`` reuses the partitioning instead of shuffling the lines again.
+    Only for keys without hot values (a basket, a loyalty card), never for
+    stores or skus.
+    """
+    df = read_table(spark, root, "scan_lines")
+    if where is not None:
+        df = df.where(where)
+    if columns is not None:
+        df = df.select(*dict.fromkeys(["line_id", key, *columns]))
+    return df.repartition(key).dropDuplicates([key, "line_id"])
