@@ -103,3 +103,38 @@ def union_tagged(named: Mapping[str, DataFrame], label: str = "report") -> DataF
         tagged = df.select(F.lit(name).alias(label), *df.columns)
         out = tagged if out is None else out.unionByName(tagged)
     return out
+
+
+def run_log_report(entities: DataFrame, timeline: DataFrame, since=None) -> DataFrame:
+    """Merge split run timeline rows into runs and report per entity.
+
+    ``entities``: entity_id, updated_at, name (NULL names are skipped, the
+    latest non-NULL one is attached).  ``timeline``: entity_id, run_id,
+    started_at, ended_at, state, result; one run may be split over several
+    rows.  A run failed when any of its rows failed, else completed when any
+    completed, else it is still running; its result is that of its latest row
+    with a result.  Per entity, over runs starting at or after ``since``:
+    runs, completed, failed, running, mean and longest duration in seconds,
+    and the outcome and result of the latest run.
+    """
+    runs = timeline.groupBy("entity_id", "run_id").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.bool_or(F.col("state") == "failed").alias("_failed"),
+        F.bool_or(F.col("state") == "completed").alias("_completed"),
+        F.max_by("result", F.when(F.col("result").isNotNull(), F.col("ended_at"))).alias("result"))
+    outcome = F.when(F.col("_failed"), "failed").when(F.col("_completed"), "completed").otherwise("running")
+    runs = runs.withColumn("outcome", outcome).withColumn(
+        "duration_s", F.expr("timestampdiff(SECOND, started_at, ended_at)"))
+    if since is not None:
+        runs = runs.where(F.col("started_at") >= F.lit(since))
+    names = entities.where(F.col("name").isNotNull()).groupBy("entity_id").agg(
+        F.max_by("name", "updated_at").alias("name"))
+    last = F.struct("started_at", "run_id")
+    per = runs.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(F.col("outcome") == "completed").alias("completed"),
+        F.count_if(F.col("outcome") == "failed").alias("failed"), F.count_if(F.col("outcome") == "running").alias("running"),
+        F.avg("duration_s").alias("avg_duration_s"), F.max("duration_s").alias("max_duration_s"),
+        F.max_by("outcome", last).alias("last_outcome"), F.max_by("result", last).alias("last_result"))
+    return per.join(names, "entity_id", "left").select(
+        "entity_id", "name", "runs", "completed", "failed", "running", "avg_duration_s", "max_duration_s",
+        "last_outcome", "last_result")
