@@ -25,7 +25,9 @@ def trigram_cosine_best(queries: DataFrame, qkey: str, qtext: str, docs: DataFra
     trigram; queries sharing none are absent (callers add them with score 0).
     Ties go to the lower document key.
     """
-    q = term_counts(queries, qkey, trigrams(F.col(qtext)))
+    # partition the queries once by key: term counts, dot products, norms and the ranking window all
+    # group by the query key, so with the document side broadcast they need no further shuffle
+    q = term_counts(queries.repartition(qkey), qkey, trigrams(F.col(qtext)))
     d = term_counts(docs, dkey, trigrams(F.col(dtext))).withColumnRenamed("n", "m")
     qn = q.groupBy(qkey).agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("qn"))
     dn = d.groupBy(dkey).agg(F.sqrt(F.sum(F.col("m") * F.col("m"))).alias("dn"))
