@@ -99,16 +99,21 @@ def restock_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Split each day's received units per store and sku between free shelf capacity and the backroom.
 
     The shelf level comes from the latest stock count taken before the
-    receiving day: distinct receiving days meet the version calendar (one row
-    per snapshot), a table bounded by calendar days, not by data volume.
+    receiving day: each count version is expanded to the days it serves (a
+    calendar-sized table, one row per day) and joined to receipts on the day.
     """
     rl = distinct_by(read_table(spark, root, "receipt_lines"), ["delivery_id", "attempt", "line_no"],
                      ["store_id", "sku", "qty", "received_at"], where=F.col("qty") > 0)
     recv = rl.groupBy("store_id", "sku", day_of("received_at").alias("day")).agg(F.sum("qty").alias("received"))
     stock = stock_rows(spark, root)
+    # each version serves the days after its count up to the next count: expanded to days, then an equi-join
     versions = stock.groupBy("snapshot_version").agg(F.to_date(F.max("taken_at")).alias("taken_day"))
-    days = recv.select("day").distinct()
-    day_version = days.join(F.broadcast(versions), F.col("taken_day") < F.col("day")).groupBy("day").agg(
+    last_day = recv.agg(F.max("day")).first()[0]
+    nxt = F.lead("taken_day").over(Window.orderBy("snapshot_version"))
+    spans = versions.withColumn("_until", F.coalesce(nxt, F.lit(last_day))).where(
+        F.col("_until") > F.col("taken_day"))  # an empty span must not reach sequence(), which would count down
+    day_version = spans.select("snapshot_version", F.explode(F.sequence(F.date_add("taken_day", 1), F.col(
+        "_until"))).alias("day")).groupBy("day").agg(
         F.max("snapshot_version").alias("snapshot_version"))
     levels = stock.groupBy("snapshot_version", "store_id", "sku").agg(F.sum("on_hand").alias("on_shelf"))
     caps = read_table(spark, root, "products").select("sku", "shelf_capacity")
