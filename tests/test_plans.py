@@ -19,3 +19,11 @@ def test_plan_has_no_cross_product_or_row_udf(spark, data_dir, module, name, job
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_store_filter_and_pruning_reach_the_scan(spark, data_dir):
+    plan = sales.store_daily(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(store_id,ST001)" in plan
+    rush = sales.scan_rush_hours(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    lines_scan = [line for line in rush.splitlines() if "scan_lines" in line and "ReadSchema" in line]
+    assert lines_scan and all("payload" not in line and "till_text" not in line for line in lines_scan)
