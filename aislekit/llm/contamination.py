@@ -69,6 +69,11 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, contained:
     return found.groupBy("doc_id", "item_id").agg(F.max("n_shingles").alias("n_shingles"), F.max("n_shared").alias("n_shared"), F.max("containment").alias("containment"))
 
 
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that hold none of the items."""
+    return docs.join(find_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that the documents hold."""
     return find_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -134,6 +134,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, distance: int = 2) ->
     return prints.join(grouped.join(least, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one(docs: DataFrame, width: int = 3, distance: int = 2) -> DataFrame:
+    """The documents without near duplicates: the one with the smallest doc_id of each group stays.
+
+    Rows that repeat an id and its text count as one document; rows without an id are all kept.
+    """
+    groups = near_duplicate_groups(docs, width, distance)
+    rest = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return rest
+    again = rest.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return rest.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(again)
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents; the fingerprint as 16 hexadecimal digits."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"))

@@ -92,6 +92,23 @@ def schedule(sized: DataFrame, block_words: int = 1024) -> tuple[DataFrame, Data
     return pieces.select("slot", "row", low.alias("place"), (low - F.col("start")).alias("first_word"), (high - low).alias("n_words")), table
 
 
+def mix_texts(docs: DataFrame, block_words: int = 1024) -> DataFrame:
+    """The mix itself: the columns of ``docs`` with the words that each piece takes, ordered by ``mix_slot`` and
+    ``mix_place``.
+
+    White space between words stays as it is.  ``docs`` must be a stored table, so that its rows keep their order.
+    """
+    pieces, _ = schedule(measured(docs), block_words)
+    own = pieces.groupBy("row").agg(F.collect_list(F.struct("slot", "place", "first_word", "n_words")).alias("pieces"))
+    words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    cut = lambda held: F.transform("pieces", lambda p: F.struct(
+        p["slot"].alias("slot"), p["place"].alias("place"), F.array_join(F.slice(held, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), "").alias("text")))
+    # the words are bound to a variable, so they are split once for all pieces
+    parts = F.explode(F.get(F.transform(F.array(words), cut), F.lit(0))).alias("part")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct("*").alias("document")).join(own, "row").select("document", parts)
+    return rows.select(*((F.col("part.text") if c == "text" else F.col("document")[c]).alias(c) for c in docs.columns), F.col("part.slot").alias("mix_slot"), F.col("part.place").alias("mix_place"))
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """Every document with its size, its source's size and target, and how many of its words the mix takes."""
     sized = measured(docs)

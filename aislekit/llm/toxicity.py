@@ -257,6 +257,12 @@ def labelled_documents(spark: SparkSession, root: str, docs: DataFrame | None =
     return docs.select("doc_id", "text").join(F.broadcast(some[0].unionByName(some[1])), "doc_id")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The documents that score below ``limit``, with all their columns."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return score_texts(rows, model).where(F.col("score") < limit).select("row.*")
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned from the labels outside the held-out fold."""
     docs = read_table(spark, root, "documents").select("doc_id", (fold() == 0).alias("held_out"), "text")
