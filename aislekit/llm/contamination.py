@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from aislekit.llm.texts import sized
 from aislekit.sources.tables import read_table
 
 WIDTH = 5
 CONTAINED = 0.8
-SKETCH_ROWS_TO_BROADCAST = 1_000_000  # of 16 bytes each
 
 
 def words(text: str = "text") -> Column:
@@ -54,12 +54,11 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, contained:
     be told from ordinary prose and are never found; neither is anything in rows without an id.
     """
     tokens = items.where("item_id is not null").select("item_id", words().alias("tokens")).dropDuplicates()
-    keys = sketches(tokens, width, contained)
-    if keys.count() <= SKETCH_ROWS_TO_BROADCAST:
-        keys = F.broadcast(keys)
+    keys = sized(sketches(tokens, width, contained))
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     parts = texts.select("doc_id", F.explode(shingles(words(), width)).alias("shingle"))
     candidates = parts.join(keys, "shingle").select("doc_id", "item_id").distinct()
+    candidates = sized(candidates)
     whole = tokens.select("item_id", F.array_distinct(shingles(F.col("tokens"), width, text=True)).alias("wanted"))
     checked = candidates.join(texts.select("doc_id", "text"), "doc_id").join(whole, "item_id")
     shared = checked.select(
@@ -71,7 +70,7 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, contained:
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold none of the items."""
-    return docs.join(find_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sized(find_items(docs, items).select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from aislekit.llm.texts import sized
 from aislekit.session import storage_root
 from aislekit.sources.tables import read_table
 
@@ -140,7 +141,7 @@ def keep_one(docs: DataFrame, width: int = 3, distance: int = 2) -> DataFrame:
     Rows that repeat an id and its text count as one document; rows without an id are all kept.
     """
     groups = near_duplicate_groups(docs, width, distance)
-    rest = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rest = docs.join(sized(groups.where("doc_id <> component_id").select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return rest

@@ -51,3 +51,10 @@ def running_totals(ranged: DataFrame, group: str, order: Sequence[str], totals:
     joined = valued.withColumns({name: F.sum(f"_{name}").over(inside) for name in totals}).join(
         F.broadcast(before), F.col(group).eqNullSafe(F.col("_group")) & (F.col("part") == F.col("_part")), "left")
     return joined.select(*ranged.columns, *((F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in totals))
+
+
+def sized(rows: DataFrame, most: int = 500_000) -> DataFrame:
+    """Narrow rows, kept in the shared folder; joins broadcast them if there are no more than ``most``."""
+    storage_root(rows.sparkSession)
+    kept = rows.checkpoint()
+    return F.broadcast(kept) if kept.count() <= most else kept
