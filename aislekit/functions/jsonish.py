@@ -6,37 +6,29 @@ They only touch one payload at a time; Spark partitions the rows.
 from __future__ import annotations
 
 import json
+import re
 
 
 def strip_nulls(value):
-    """Remove null object members and null array items at any depth.
+    """Remove null object members and null array items at any depth, in place.
 
-    Returns ``(slim, null_members, null_items)``; objects and arrays that
+    Returns ``(value, null_members, null_items)``; objects and arrays that
     become empty are kept.
     """
-    counts = [0, 0]
-
-    def walk(v):
-        if isinstance(v, dict):
-            out = {}
-            for k, x in v.items():
-                if x is None:
-                    counts[0] += 1
-                else:
-                    out[k] = walk(x)
-            return out
-        if isinstance(v, list):
-            out = []
-            for x in v:
-                if x is None:
-                    counts[1] += 1
-                else:
-                    out.append(walk(x))
-            return out
-        return v
-
-    slim = walk(value)
-    return slim, counts[0], counts[1]
+    members = items = 0
+    waiting = [value]
+    while waiting:
+        held = waiting.pop()
+        if isinstance(held, dict):
+            for name in [k for k, x in held.items() if x is None]:
+                del held[name]
+                members += 1
+            waiting.extend(held.values())
+        elif isinstance(held, list):
+            items += held.count(None)
+            held[:] = [x for x in held if x is not None]
+            waiting.extend(held)
+    return value, members, items
 
 
 def parse_json(text):
@@ -50,26 +42,25 @@ def parse_json(text):
 
 
 def compact(value) -> str:
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    """JSON text without spaces; halves of broken surrogate pairs stay escaped, as UTF-8 can't hold them."""
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
 
 
 def flatten_arrays(value):
-    """Flatten nested arrays in order without entering objects.
+    """Items of nested arrays in order, without entering objects, as ``(path, item)``.
 
-    Yields ``(path, item)`` where ``path`` lists the array positions that lead
-    to the item.  A non-array top level is a single item with an empty path.
+    ``path`` lists the array positions that lead to the item.  A value that is
+    no array is a single item with an empty path.
     """
-    out = []
-
-    def walk(v, path):
-        if isinstance(v, list):
-            for i, x in enumerate(v):
-                walk(x, path + [i])
+    found, waiting = [], [([], value)]
+    while waiting:
+        path, held = waiting.pop()
+        if isinstance(held, list):
+            waiting.extend(([*path, i], held[i]) for i in reversed(range(len(held))))
         else:
-            out.append((path, v))
-
-    walk(value, [])
-    return out
+            found.append((path, held))
+    return found
 
 
 def is_number(v) -> bool:

@@ -15,7 +15,8 @@ def trigram_text(c: Column) -> Column:
 def trigrams(c: Column) -> Column:
     """All 3-character substrings of ``trigram_text(c)`` (with repeats), as an array."""
     t = trigram_text(c)
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - 2, F.lit(0))), lambda i: t.substr(i, F.lit(3)))
+    cut = F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - 2, F.lit(1))), lambda i: t.substr(i, F.lit(3)))
+    return F.when(F.length(t) >= 3, cut).otherwise(F.array().cast("array<string>"))
 
 
 def words(c: Column, pattern: str) -> Column:

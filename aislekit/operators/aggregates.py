@@ -91,7 +91,7 @@ def key_drivers(df: DataFrame, dims: Sequence[str], interest: Column, metric: Co
             F.when(F.col("_I") != 0, i / F.col("_I")), F.when(F.col("_R") != 0, r / F.col("_R"))))
         .withColumn("unexpected_difference", F.when(
             F.col("_gid") == all_gid, (i - r).cast("double")).otherwise(
-            F.when(F.col("_R") != r, i - r * (F.col("_I") - i) / (F.col("_R") - r))))
+            F.when(F.col("_R") != r, i - r.cast("double") * (F.col("_I") - i) / (F.col("_R") - r))))
     )
     return out.where((i != 0) | (r != 0)).drop("_I", "_R")
 

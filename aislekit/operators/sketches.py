@@ -1,4 +1,4 @@
-"""Mergeable sketches: KLL quantile sketches and theta sets, stored as binary columns.
+"""Mergeable sketches: KLL quantile sketches, stored as binary columns.
 
 Sketches are built once at a fine grain and merged upward; no job needs the
 raw values again, and merged sketch sizes do not grow with the data.
@@ -30,9 +30,3 @@ def kll_quantile(sketch: str, q: float) -> Column:
 
 def kll_rank(sketch: str, v: Column) -> Column:
     return F.kll_sketch_get_rank_bigint(sketch, v)
-
-
-def theta_counts(a: Column, b: Column) -> tuple[Column, Column, Column]:
-    """Estimated |a and b|, |a minus b| and |b minus a| of two theta sketches."""
-    return (F.theta_sketch_estimate(F.theta_intersection(a, b)), F.theta_sketch_estimate(F.theta_difference(a, b)),
-            F.theta_sketch_estimate(F.theta_difference(b, a)))

@@ -238,7 +238,7 @@ def pack_size_ranking(spark: SparkSession, root: str) -> DataFrame:
     y = x.select(
         "sku", "category", "price_cents",
         F.when(F.col("amt").isNotNull(), F.floor(total + 0.5)).when(
-            F.col("first_count").isNotNull(), F.col("first_count").cast("bigint")).alias("base_qty"),
+            F.col("first_count").isNotNull(), F.col("first_count").try_cast("bigint")).alias("base_qty"),
         F.when(F.col("amt").isNotNull(), unit_map[unit_raw]).when(
             F.col("first_count").isNotNull(), F.lit("ct")).alias("unit"))
     q = F.col("base_qty")

@@ -33,7 +33,7 @@ def document_table_rows(docs: DataFrame, id_col: str = "doc_id", html_col: str =
     sku_at = F.array_position(F.transform("cells", lambda c: c.rlike(f"^{SKU_RE}$")), F.lit(True))
     r = r.withColumn("_at", sku_at).withColumn("sku", F.regexp_extract("text", f"({SKU_RE})", 1))
     r = r.where(F.col("sku") != "")
-    after_cells = F.when(F.col("_at") > 0, F.slice("cells", F.col("_at") + 1, F.lit(1 << 16)))
+    after_cells = F.when(F.col("_at") > 0, F.slice("cells", F.col("_at") + 1, F.size("cells")))
     from_cells = F.try_element_at(F.filter(F.transform(after_cells, lambda c: _money_cents(c)), lambda v: v.isNotNull()),
                                   F.lit(1))
     after_sku = F.expr("substring(text, instr(text, sku) + length(sku))")

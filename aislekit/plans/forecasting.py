@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions.columns import day_of, iso_weekday
-from aislekit.operators.joins import as_of_latest
+from aislekit.operators.joins import as_of_latest, join_null_safe
 from aislekit.operators.timeseries import best_mean_shift, centred_mean, dense_days, erfc
 from aislekit.sources.tables import distinct_by, read_table, scan_lines
 
@@ -188,7 +188,7 @@ def promo_forecast(spark: SparkSession, root: str) -> DataFrame:
     base = d.where(_between("day", LAST_4_WEEKS) & ~F.col("on_promo")).groupBy(
         *keys, iso_weekday("day").alias("weekday")).agg(F.avg("units").alias("base"))
     hold = d.where(_between("day", HOLDOUT)).withColumn("weekday", iso_weekday("day"))
-    j = hold.join(base, [*keys, "weekday"], "left").join(ratios, keys, "left")
+    j = join_null_safe(join_null_safe(hold, base, [*keys, "weekday"], "left"), ratios, keys, "left")
     lift = F.coalesce("lift", F.lit(1.0))
     fc = F.col("base") * F.when(F.col("on_promo"), lift).otherwise(F.lit(1.0))
     return j.select("store_id", "sku", "day", "on_promo", F.col("units").alias("actual"), fc.alias("forecast"))

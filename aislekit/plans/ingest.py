@@ -29,10 +29,11 @@ def quarantine_reason():
 def scan_export_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the raw scan export: drop resent copies, quarantine unusable lines with a reason, and write the
     clean table partitioned by store and scan day.  A rerun overwrites its own output."""
-    raw = read_scan_export(spark, root).dropDuplicates(["line_id"]).withColumn("reason", quarantine_reason())
+    raw = read_scan_export(spark, root).withColumn("reason", quarantine_reason())
     base = job_dir(spark, "scan_export_load")
-    raw.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
-    clean = raw.where(F.col("reason").isNull()).drop("reason").withColumn("scan_day", day_of("scanned_at"))
+    # copies are identical, so each table drops only its own
+    raw.where(F.col("reason").isNotNull()).dropDuplicates(["line_id"]).write.mode("overwrite").parquet(f"{base}/quarantine")
+    clean = raw.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["line_id"]).withColumn("scan_day", day_of("scanned_at"))
     # cluster rows on the partition columns so each folder gets few files; AQE still splits a hot store-day
     clean.hint("rebalance", "store_id", "scan_day").write.mode("overwrite").partitionBy(
         "store_id", "scan_day").parquet(f"{base}/scans")

@@ -185,9 +185,10 @@ FROM c, t WHERE i <> 0 OR r <> 0
 def markdown_what_if(spark: SparkSession, root: str) -> DataFrame:
     """Sales, margin and lines below cost per department under 0-30% markdowns of one week's sales."""
     week = (dt.date(2026, 12, 28), dt.date(2027, 1, 3))
-    lines = scan_lines(spark, root, ["sku", "qty", "scanned_at"])
-    units = (lines.where(day_of("scanned_at").between(*week)).groupBy("sku")
-             .agg(F.sum("qty").alias("units")))
+    at = F.col("scanned_at")
+    in_week = (at >= F.lit(str(week[0])).cast("timestamp_ntz")) & (
+        at < F.lit(str(week[1] + dt.timedelta(days=1))).cast("timestamp_ntz"))
+    units = scan_lines(spark, root, ["sku", "qty"], where=in_week).groupBy("sku").agg(F.sum("qty").alias("units"))
     products = read_table(spark, root, "products").where(
         ~F.col("sold_by_weight") & F.col("cost_cents").isNotNull()).select(
         "sku", "department",

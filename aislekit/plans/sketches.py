@@ -1,4 +1,4 @@
-"""Sketch jobs: basket-total quantiles and threshold shares from stored KLL sketches, campaign reach by theta sets."""
+"""Sketch jobs: basket-total quantiles and threshold shares from stored KLL sketches, campaign reach."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.functions.columns import week_start
-from aislekit.operators.sketches import kll_build, kll_merge, kll_quantile, kll_rank, theta_counts
+from aislekit.operators.sketches import kll_build, kll_merge, kll_quantile, kll_rank
 from aislekit.session import job_dir
-from aislekit.sources.tables import read_table, scan_lines_by
+from aislekit.sources.tables import read_table, scan_lines, scan_lines_by
 
 DELIVERY_THRESHOLDS = [3500, 5000, 7500]
 
@@ -56,36 +56,28 @@ def delivery_threshold_shares(spark: SparkSession, root: str) -> DataFrame:
 def coupon_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
     """Distinct loyalty buyers each campaign reached, missed or reached outside its audience, per store and chain.
 
-    Audiences and buyers become theta sketches, so the set counts are sketch
-    intersections and differences; the reached spend is exact, from a join of
-    audience members with per-customer spend.
+    All counts are exact.  Lines are summed per customer and store first, so a
+    card with very many lines is aggregated where its lines are read.
     """
     members = read_table(spark, root, "shoppers").select(
-        "customer_id", "home_store", F.explode(F.array_distinct(F.filter("campaigns", lambda x: x.isNotNull()))).alias(
-            "campaign"))
-    spend = scan_lines_by(spark, root, "customer_id", ["store_id", "amount_cents"],
-                          where=F.col("customer_id").isNotNull()).groupBy("customer_id", "store_id").agg(
+        "customer_id", F.col("home_store").alias("store_id"),
+        F.explode(F.array_distinct(F.filter("campaigns", lambda x: x.isNotNull()))).alias("campaign"))
+    spend = scan_lines(spark, root, ["customer_id", "store_id", "amount_cents"],
+                       where=F.col("customer_id").isNotNull()).groupBy("customer_id", "store_id").agg(
         F.sum("amount_cents").alias("spend"))
-    aud = members.groupBy("campaign", F.col("home_store").alias("store_id")).agg(
-        F.theta_sketch_agg("customer_id").alias("a"))
-    buyers = spend.groupBy("store_id").agg(F.theta_sketch_agg("customer_id").alias("b"))
-    st = aud.join(buyers, "store_id", "left")
-    empty = F.theta_difference("a", "a")
-    reached, missed, outside = theta_counts(F.col("a"), F.coalesce(F.col("b"), empty))
-    st_spend = members.join(spend, (members.customer_id == spend.customer_id) & (members.home_store == spend.store_id)
-                            ).groupBy("campaign", spend.store_id).agg(F.sum("spend").alias("reached_spend_cents"))
-    per_store = st.select("campaign", "store_id", reached.alias("reached"), missed.alias("missed"),
-                          outside.alias("outside")).join(st_spend, ["campaign", "store_id"], "left")
-    chain_aud = members.groupBy("campaign").agg(F.theta_sketch_agg("customer_id").alias("a"))
-    # the chain-wide buyer sketch is one value of bounded size (theta sketches cap their entries)
-    chain_buy = spend.agg(F.theta_sketch_agg("customer_id").alias("b")).first()["b"]
-    ch = chain_aud.withColumn("b", F.lit(chain_buy) if chain_buy is not None else F.theta_difference("a", "a"))
-    r2, m2, o2 = theta_counts(F.col("a"), F.col("b"))
-    per_customer = spend.groupBy("customer_id").agg(F.sum("spend").alias("spend"))
-    ch_spend = members.select("campaign", "customer_id").distinct().join(per_customer, "customer_id").groupBy(
-        "campaign").agg(F.sum("spend").alias("reached_spend_cents"))
-    chain = ch.select("campaign", F.lit(None).cast("string").alias("store_id"), r2.alias("reached"),
-                      m2.alias("missed"), o2.alias("outside")).join(ch_spend, "campaign", "left")
-    out = per_store.unionByName(chain)
-    return out.select("campaign", "store_id", *[F.col(c).cast("bigint").alias(c) for c in ("reached", "missed", "outside")],
-                      F.coalesce("reached_spend_cents", F.lit(0)).cast("bigint").alias("reached_spend_cents"))
+
+    def reach(audience: DataFrame, bought: DataFrame, place: list[str]) -> DataFrame:
+        """Counts per campaign and place; ``bought`` has one row per customer and place."""
+        asked = audience.groupBy("campaign", *place).agg(F.count("*").alias("asked"))
+        hit = audience.join(bought, ["customer_id", *place]).groupBy("campaign", *place).agg(
+            F.count("*").alias("hit"), F.sum("spend").alias("hit_spend"))
+        both = asked.join(bought.groupBy(*place).agg(F.count("*").alias("buyers")), place, "left") if place else (
+            asked.withColumn("buyers", F.lit(bought.count())))
+        reached = F.coalesce("hit", F.lit(0))
+        return both.join(hit, ["campaign", *place], "left").select(
+            "campaign", *(place or [F.lit(None).cast("string").alias("store_id")]), reached.alias("reached"),
+            (F.col("asked") - reached).alias("missed"), (F.coalesce("buyers", F.lit(0)) - reached).alias("outside"),
+            F.coalesce("hit_spend", F.lit(0)).cast("bigint").alias("reached_spend_cents"))
+
+    everywhere = spend.groupBy("customer_id").agg(F.sum("spend").alias("spend"))
+    return reach(members, spend, ["store_id"]).unionByName(reach(members.drop("store_id"), everywhere, []))

@@ -58,6 +58,8 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
             root = tempfile.mkdtemp(prefix="aislekit-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

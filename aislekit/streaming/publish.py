@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,20 +23,18 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    def _committed(self) -> int | None:
+    def _log(self) -> DataFrame | None:
+        """The commit log, or None before the first commit; any other failure to read it is an error."""
         try:
-            row = self.spark.read.parquet(f"{self.root}/_commits").agg(F.max("batch_id")).first()
-        except Exception:
+            return self.spark.read.parquet(f"{self.root}/_commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return row[0]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest committed snapshot (or the latest below batch id ``before``); empty if none."""
-        log = None
-        try:
-            log = self.spark.read.parquet(f"{self.root}/_commits")
-        except Exception:
-            pass
+        log = self._log()
         if log is not None and before is not None:
             log = log.where(F.col("batch_id") < before)
         last = None if log is None else log.agg(F.max("batch_id")).first()[0]

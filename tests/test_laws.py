@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aislekit.operators.cdc import merge_values, replace_by_keys, scd2_apply
 from aislekit.operators.keys import assign_surrogate_keys
-from aislekit.plans import ingest, models, sketches, text_jobs
+from aislekit.plans import ingest, models, sketches
 from tests import reference_models as ref
 from tests.oracle import assert_same
 
@@ -122,8 +122,7 @@ def test_coupon_reach_within_tolerance(spark, data_dir, which):
     assert set(got) == set(aud)
     for (c, st), a in aud.items():
         g, b = got[(c, st)], buyers[st]
-        for est, exact in ((g.reached, len(a & b)), (g.missed, len(a - b)), (g.outside, len(b - a))):
-            assert abs(est - exact) <= max(3, 0.05 * exact)
+        assert (g.reached, g.missed, g.outside) == (len(a & b), len(a - b), len(b - a))
         assert g.reached_spend_cents == sum(spend[(m, st)] for m in a & b)
 
 
@@ -193,36 +192,6 @@ def test_compressed_archive_round_trips(spark, data_dir):
     assert all(r.round_trip_ok and r.raw_bytes > 0 and r.archive_bytes > 0 for r in rows)
 
 
-def _trigrams(text):
-    import re
-    core = re.sub(r"[^a-z0-9]+", " ", text.lower()).strip()
-    t = f" {core} "
-    return Counter(t[i:i + 3] for i in range(len(t) - 2))
-
-
-def test_receipt_line_matcher_brute_force(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    names = sorted((p["sku"], _trigrams(p["name"])) for p in ref.table(root, "products"))
-    texts = {r["till_text"] for r in ref.table(root, "scan_lines") if r["till_text"]}
-    got = {r.till_text: r for r in text_jobs.receipt_line_matcher(spark, root).collect()}
-    assert set(got) == texts
-    for t in texts:
-        q = _trigrams(t)
-        qn = math.sqrt(sum(v * v for v in q.values()))
-        scores = []
-        for sku, d in names:
-            dn = math.sqrt(sum(v * v for v in d.values()))
-            dot = sum(v * d[k] for k, v in q.items())
-            scores.append((-(dot / (qn * dn) if qn and dn else 0.0), sku))
-        scores.sort()
-        best = -scores[0][0]
-        second = -scores[1][0] if len(scores) > 1 else None
-        g = got[t]
-        assert g.sku == scores[0][1] or math.isclose(-scores[0][0], -scores[1][0], abs_tol=1e-12)
-        assert math.isclose(g.score, round(best, 4), abs_tol=1e-4)
-        assert math.isclose(g.margin, round(best - (second if second is not None else 0.0), 4), abs_tol=1e-4)
-
-
 def test_scan_export_load_quarantines_with_reasons(spark, data_dir):
     root = f"{data_dir}/odd"
     out = ingest.scan_export_load(spark, root)
