@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from aislekit.llm.texts import sized
 from aislekit.sources.tables import read_table
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
@@ -147,7 +148,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     def extract(pages: pd.Series, slots: pd.Series) -> pd.Series:
         return pd.Series([main_text(p, s) for p, s in zip(pages, slots)], dtype=object)
 
-    joined = pages.select("page_id", "url", "html", host().alias("host")).join(article_slots(pages), "host", "left")
+    joined = pages.select("page_id", "url", "html", host().alias("host")).join(sized(article_slots(pages)), "host", "left")
     texts = joined.select("page_id", "url", F.pandas_udf(extract, "string")("html", "slot").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
