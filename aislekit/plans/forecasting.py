@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import operator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,18 +21,29 @@ LAST_4_WEEKS = (dt.date(2026, 11, 9), dt.date(2026, 12, 6))
 IDS = ["store_id", "department"]
 
 
-def department_points(spark: SparkSession, root: str) -> DataFrame:
+def department_points(spark: SparkSession, root: str, *spans: tuple[dt.date, dt.date]) -> DataFrame:
     """(store_id, department, day, value): units of a department's lines per store and day.
 
     Lines are de-duplicated, joined to the catalog and aggregated to one point
-    per series and day before any window touches them.
+    per series and day before any window touches them.  With ``spans``, only
+    lines of those days (ends included) are read.
     """
-    lines = scan_lines(spark, root, ["sku", "store_id", "scanned_at", "qty"])
+    at = F.col("scanned_at")
+    inside = [(at >= F.lit(first).cast("timestamp_ntz")) & (at < F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz"))
+              for first, last in spans]
+    lines = scan_lines(spark, root, ["sku", "store_id", "scanned_at", "qty"],
+                       where=reduce(operator.or_, inside) if inside else None)
     dept = read_table(spark, root, "products").select("sku", "department")
     return lines.join(dept, "sku").groupBy("store_id", "department", day_of("scanned_at").alias("day")).agg(
         F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("value"))
 
 
+def department_series(spark: SparkSession, root: str) -> DataFrame:
+    """Every (store_id, department) that ever sold something; copies of lines don't matter here."""
+    sold = read_table(spark, root, "scan_lines").select("store_id", "sku").distinct()
+    return sold.join(read_table(spark, root, "products").select("sku", "department"), "sku").select(*IDS).distinct()
+
+
 def _between(c, span):
     return F.col(c).between(F.lit(span[0]), F.lit(span[1]))
 
@@ -135,7 +148,7 @@ POST = (dt.date(2026, 6, 1), dt.date(2026, 6, 28))
 def endcap_effect(spark: SparkSession, root: str) -> DataFrame:
     """Effect of a display change on every series against a pre-period weekday-mean counterfactual,
     with a two-tailed z test."""
-    p = department_points(spark, root).withColumn("weekday", iso_weekday("day"))
+    p = department_points(spark, root, PRE, POST).withColumn("weekday", iso_weekday("day"))
     pre = p.where(_between("day", PRE))
     means = pre.groupBy(*IDS, "weekday").agg(F.avg("value").alias("wmean"))
     sigma = pre.join(means, [*IDS, "weekday"]).groupBy(*IDS).agg(
@@ -196,7 +209,7 @@ def promo_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Holdout days deviating more than 30% from the weekday median of the last four history weeks."""
-    p = department_points(spark, root).withColumn("weekday", iso_weekday("day"))
+    p = department_points(spark, root, LAST_4_WEEKS, HOLDOUT).withColumn("weekday", iso_weekday("day"))
     exp = p.where(_between("day", LAST_4_WEEKS)).groupBy(*IDS, "weekday").agg(F.median("value").alias("expected"))
     h = p.where(_between("day", HOLDOUT)).join(exp, [*IDS, "weekday"]).where(F.col("expected") > 0)
     dev = F.col("value") / F.col("expected") - 1
@@ -218,9 +231,8 @@ WHERE p.day BETWEEN DATE '2026-12-07' AND DATE '2027-01-03' AND e.expected > 0
 
 def _naive_pairs(spark, root):
     """Dense holdout actuals with the seasonal-naive forecast (same weekday of the last history week)."""
-    p = department_points(spark, root)
-    series = p.select(*IDS).distinct()
-    window = dense_days(series, p.where(_between("day", (LAST_WEEK[0], HOLDOUT[1]))), IDS, LAST_WEEK[0], HOLDOUT[1])
+    days = (LAST_WEEK[0], HOLDOUT[1])
+    window = dense_days(department_series(spark, root), department_points(spark, root, days), IDS, *days)
     window = window.withColumn("weekday", iso_weekday("day"))
     naive = window.where(_between("day", LAST_WEEK)).select(*IDS, "weekday", F.col("value").alias("forecast"))
     hold = window.where(_between("day", HOLDOUT)).withColumnRenamed("value", "actual")
@@ -287,12 +299,9 @@ HOLIDAY_DAYS = (dt.date(2026, 11, 19), dt.date(2026, 12, 4))
 def holiday_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast the holiday weeks from last year's value at the same offset from the holiday (364 days
     earlier), scaled by the ratio of aligned 28-day totals (1 when last year's total is 0)."""
-    p = department_points(spark, root)
-    series = p.select(*IDS).distinct()
+    series = department_series(spark, root)
     shift = dt.timedelta(days=HOLIDAY_SHIFT)
-    need = (p.where(_between("day", RECENT) | _between("day", HOLIDAY_DAYS)
-                    | _between("day", (RECENT[0] - shift, RECENT[1] - shift))
-                    | _between("day", (HOLIDAY_DAYS[0] - shift, HOLIDAY_DAYS[1] - shift))))
+    need = department_points(spark, root, (RECENT[0], HOLIDAY_DAYS[1]), (RECENT[0] - shift, HOLIDAY_DAYS[1] - shift))
     recent = need.where(_between("day", RECENT)).groupBy(*IDS).agg(F.sum("value").alias("recent"))
     before = need.where(_between("day", (RECENT[0] - shift, RECENT[1] - shift))).groupBy(*IDS).agg(
         F.sum("value").alias("before"))
@@ -331,11 +340,11 @@ TARGETS = ["dairy", "bakery", "produce"]
 def multi_target_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast the dairy, bakery and produce units of every store over the holdout at once, by seasonal
     naive and by the four-week weekday mean."""
-    p = department_points(spark, root).where(F.col("department").isin(TARGETS))
+    days = (LAST_4_WEEKS[0], HOLDOUT[1])
+    p = department_points(spark, root, days).where(F.col("department").isin(TARGETS))
     stores = read_table(spark, root, "scan_lines").select("store_id").distinct()
     series = stores.select("store_id", F.explode(F.array(*[F.lit(t) for t in TARGETS])).alias("department"))
-    window = dense_days(series, p.where(_between("day", (LAST_4_WEEKS[0], HOLDOUT[1]))), IDS,
-                        LAST_4_WEEKS[0], HOLDOUT[1]).withColumn("weekday", iso_weekday("day"))
+    window = dense_days(series, p, IDS, *days).withColumn("weekday", iso_weekday("day"))
     naive = window.where(_between("day", LAST_WEEK)).select(*IDS, "weekday", F.col("value").alias("naive"))
     mean = window.where(_between("day", LAST_4_WEEKS)).groupBy(*IDS, "weekday").agg(F.avg("value").alias("weekday_mean"))
     hold = window.where(_between("day", HOLDOUT))

@@ -6,16 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.operators.graph import bounded_walks
+from aislekit.plans.stock import latest_stock
 from aislekit.session import job_dir
-from aislekit.sources.tables import distinct_by, read_table
-
-SNAPSHOT_KEY = ["snapshot_version", "store_id", "sku", "lot"]
-
-
-def _latest_stock(spark, root):
-    s = distinct_by(read_table(spark, root, "stock_snapshots"), SNAPSHOT_KEY)
-    top = s.agg(F.max("snapshot_version").alias("snapshot_version"))
-    return s.join(F.broadcast(top), "snapshot_version")
+from aislekit.sources.tables import read_table
 
 
 def substitute_paths(spark: SparkSession, root: str, max_hops: int = 3) -> DataFrame:
@@ -28,7 +21,7 @@ def substitute_paths(spark: SparkSession, root: str, max_hops: int = 3) -> DataF
     products = read_table(spark, root, "products").select("sku", "price_cents", "substitutes")
     edges = products.select(F.col("sku").alias("src"), F.explode("substitutes").alias("dst")).where(
         F.col("dst").isNotNull()).distinct()
-    stocked = _latest_stock(spark, root).groupBy("sku").agg(F.sum("on_hand").alias("_oh")).where(
+    stocked = latest_stock(spark, root).groupBy("sku").agg(F.sum("on_hand").alias("_oh")).where(
         F.col("_oh") > 0).select("sku", F.lit(True).alias("in_stock"))
     catalog = products.select("sku", "price_cents").join(stocked, "sku", "left").withColumn(
         "in_stock", F.coalesce("in_stock", F.lit(False)))
@@ -75,7 +68,7 @@ def transfer_routes(spark: SparkSession, root: str, max_hops: int = 3) -> DataFr
     store; per short store the fewest hops win, then fewest minutes, then the
     lowest source and the smallest path.
     """
-    stock = _latest_stock(spark, root).join(
+    stock = latest_stock(spark, root).join(
         read_table(spark, root, "products").select("sku", "par_level", "shelf_capacity"), "sku")
     per = stock.groupBy("store_id").agg(F.coalesce(F.sum("on_hand"), F.lit(0)).alias("on_hand"),
                                          F.sum("par_level").alias("par"), F.sum("shelf_capacity").alias("cap"))

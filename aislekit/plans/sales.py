@@ -240,20 +240,21 @@ def campaign_reach_measures(spark: SparkSession, root: str) -> DataFrame:
     shoppers = read_table(spark, root, "shoppers").select(
         "customer_id", F.array_distinct(F.filter("campaigns", lambda x: x.isNotNull())).alias("c"))
     members = shoppers.select("customer_id", F.explode("c").alias("campaign"))
-    lines = scan_lines_by(spark, root, "customer_id", ["basket_id", "amount_cents"],
-                          where=F.col("customer_id").isNotNull())
-    flat = members.join(lines, "customer_id", "left")
+    # one row per basket, so that a card with very many lines is aggregated before it meets its campaigns
+    baskets = scan_lines(spark, root, ["customer_id", "basket_id", "amount_cents"], where=F.col("customer_id").isNotNull()).groupBy(
+        "customer_id", "basket_id").agg(F.sum("amount_cents").alias("amount_cents"), F.count("*").alias("lines"))
+    flat = members.join(baskets, "customer_id", "left")
     per_campaign = flat.groupBy("campaign").agg(
         F.countDistinct("customer_id").alias("members"),
-        F.countDistinct(F.when(F.col("line_id").isNotNull(), F.col("customer_id"))).alias("buyers"),
+        F.countDistinct(F.when(F.col("lines").isNotNull(), F.col("customer_id"))).alias("buyers"),
         F.countDistinct("basket_id").alias("baskets"),
         F.sum("amount_cents").alias("spend_cents"),
         F.sum("amount_cents").alias("naive_spend_cents"),
     )
     member_set = members.select("customer_id").distinct()
-    overall = member_set.join(lines, "customer_id", "left").agg(
+    overall = member_set.join(baskets, "customer_id", "left").agg(
         F.countDistinct("customer_id").alias("members"),
-        F.countDistinct(F.when(F.col("line_id").isNotNull(), F.col("customer_id"))).alias("buyers"),
+        F.countDistinct(F.when(F.col("lines").isNotNull(), F.col("customer_id"))).alias("buyers"),
         F.countDistinct("basket_id").alias("baskets"),
         F.sum("amount_cents").alias("spend_cents"),
     )

@@ -24,13 +24,12 @@ def stock_rows(spark: SparkSession, root: str, where=None) -> DataFrame:
 def latest_stock(spark: SparkSession, root: str, before: dt.date | None = None) -> DataFrame:
     """Rows of the highest snapshot version (optionally among snapshots taken before a date).
 
-    The highest version is a one-row aggregate attached by a broadcast
-    equi-join on the version number.
+    The version is looked up first, so that its filter reaches the scan and
+    only the rows of that one count are shuffled to remove copies.
     """
-    s = stock_rows(spark, root)
-    src = s if before is None else s.where(F.col("taken_at") < F.lit(before).cast("timestamp_ntz"))
-    top = src.agg(F.max("snapshot_version").alias("snapshot_version"))
-    return src.join(F.broadcast(top), "snapshot_version")
+    taken = F.lit(True) if before is None else F.col("taken_at") < F.lit(before).cast("timestamp_ntz")
+    top = read_table(spark, root, "stock_snapshots").where(taken).agg(F.max("snapshot_version")).first()[0]
+    return stock_rows(spark, root, where=taken & (F.col("snapshot_version") == F.lit(top)))
 
 
 def case_pick_list(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aislekit.functions.jsonish import compact, flatten_arrays, strip_nulls
 from aislekit.operators.aggregates import key_drivers
-from aislekit.plans import catalog, forecasting, pricing, quality, text_jobs
+from aislekit.plans import catalog, forecasting, pricing, quality, store_ops, text_jobs
 from aislekit.streaming.publish import SnapshotTable
 
 
@@ -105,3 +105,15 @@ def test_key_drivers_of_very_large_sales(spark):
     df = spark.createDataFrame(rows, "d string, now boolean, amount bigint")
     got = {r.d: r.unexpected_difference for r in key_drivers(df, ["d"], F.col("now"), F.col("amount")).collect()}
     assert got == {"a": 2.0 * big, "b": -4.0 * big, None: 2.0 * big}
+
+
+def test_a_trip_may_pass_midnight(spark, tmp_path):
+    at = lambda day, hour, minute: dt.datetime(2026, 3, day, hour, minute)
+    rows = [(1, "C1", at(1, 23, 20), "ST001"), (2, "C1", at(1, 23, 50), "ST001"), (2, "C1", at(1, 23, 50), "ST001"),
+            (3, "C1", at(2, 0, 35), "ST002"), (4, "C1", at(2, 1, 21), "ST002"), (5, "C2", at(2, 0, 35), "ST001")]
+    spark.createDataFrame(rows, "line_id bigint, customer_id string, scanned_at timestamp_ntz, store_id string").write.parquet(
+        f"{tmp_path}/scan_lines.parquet")
+    got = store_ops.shopping_trips(spark, str(tmp_path)).orderBy("customer_id", "trip_no").collect()
+    assert [tuple(r) for r in got] == [
+        ("C1", 1, at(1, 23, 20), at(2, 0, 35), 3, 2), ("C1", 2, at(2, 1, 21), at(2, 1, 21), 1, 1),
+        ("C2", 1, at(2, 0, 35), at(2, 0, 35), 1, 1)]
