@@ -220,6 +220,19 @@ def test_word_scores_match_their_definition(spark, odd_docs):
         assert got == sorted((i, len(tokens(t)), sum(w in c for w in tokens(t)), n, round(sum(math.log10((c[w] + 0.5) / (n + 0.5 * (v + 1))) for w in tokens(t)), 4)) for i, t, *_ in ODD)
 
 
+def test_byte_scores_use_every_gram_of_the_corpus(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 60) for _ in range(40)] + ["zyx qwv kjh", "żółć gęślą jaźń", None, ""]
+    docs = spark.createDataFrame([*enumerate(texts), (90, "zyx qwv jaźń and light"), (91, "ŋŋŋ")], "doc_id bigint, text string")
+    data = lambda t: (t or "").encode().lower()
+    trie = compression_score.ContextTrie(*np.unique(compression_score.gram_codes([data(t) for t in texts]), return_counts=True))
+    want = {r.doc_id: trie.score(data(r.text)) for r in docs.collect()}
+    counts = compression_score.corpus_counts(docs.where("doc_id < 90"))
+    for nodes in (0, 300, 1_000_000):
+        got = {r.doc_id: r.score for r in compression_score.score_documents(docs, counts, nodes=nodes).collect()}
+        assert got == pytest.approx(want, abs=1e-3)
+
+
 def test_edited_texts_and_fingerprints(spark, sf0001):
     docs = sorted(((r.doc_id, r.text or "") for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()), reverse=True)
     got = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, sf0001).collect()}
