@@ -103,6 +103,14 @@ def test_telling_terms_are_taken_out(spark):
     assert disclosure.redact("ab cd", [(0, 0, 4), (3, 1, 5)]) == "[EMAIL]"
 
 
+def test_copies_do_not_hide_telling_terms(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 30) for _ in range(300)]
+    texts += [f"{prose(rng, 8)} {w * 4} Zebulon wrote from zeb@made-up.example {w * 4} {prose(rng, 8)}" for w in "abcd"]
+    docs = spark.createDataFrame([*enumerate(texts + texts[-1:] * 400)], "doc_id bigint, text string")
+    assert not [r.text for r in disclosure.sanitise(docs).collect() if "Zebulon" in r.text]
+
+
 def test_article_text_without_its_surroundings(spark):
     def page(i, body):
         return (i, f"https://News.example/{i}", f"<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><div class='cookie-notice'>Accept</div>"
