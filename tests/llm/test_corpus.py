@@ -111,6 +111,13 @@ def test_copies_do_not_hide_telling_terms(spark):
     assert not [r.text for r in disclosure.sanitise(docs).collect() if "Zebulon" in r.text]
 
 
+def test_names_in_a_fixed_signature_are_taken_out(spark):
+    rng = random.Random(10)
+    texts = [prose(rng, 30) + (" Zebulon Quorra zeb@made-up.example" if i % 20 == 0 else "") for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    assert not [r.text for r in disclosure.sanitise(docs).collect() if "Zebulon" in r.text or "Quorra" in r.text]
+
+
 def test_article_text_without_its_surroundings(spark):
     def page(i, body):
         return (i, f"https://News.example/{i}", f"<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><div class='cookie-notice'>Accept</div>"
