@@ -39,7 +39,7 @@ ARTICLE = {"article", "main"}
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """(element path, text) of each text block in page order; white space in a block becomes one space.
 
-    The path holds containers with their class, id and role words, such as ``div.ad``.
+    The path holds containers with their class, id and role names without digits, such as ``div.ad``.
     """
     path: list[tuple[str, str]] = []
     parts: list[str] = []
@@ -74,19 +74,29 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             end = _ENDS[name].search(page, at)
             at = end.end() if end else len(page)
         elif name not in LEAVES:
-            words = [w for m in _ROLE.finditer(tag[3] or tag[6] or "") for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())]
+            words = [w for m in _ROLE.finditer(tag[3] or tag[6] or "") for w in re.sub(r"[^a-z_\s-]", "", (m[1] or m[2] or m[3] or "").lower()).split()]
             path.append((name, ".".join([name, *words])))
     yield from done()
 
 
+def _serves_other(name: str) -> bool:
+    """Whether a class, id or role name consists of such roles only, like ``cookie-notice`` but not ``no-sidebar``."""
+    parts = {*re.split("[-_]", name)} - {""}
+    return bool(parts) and parts <= NOT_TEXT_ROLES
+
+
 def is_content(path: tuple[str, ...]) -> bool:
-    """False for text in an element that serves something other than the page's main text."""
-    inside = False
-    for label in path:
-        name, *roles = label.split(".")
-        if name in NOT_TEXT or name == "header" and not inside or name not in ("html", "body") and NOT_TEXT_ROLES & {*roles}:
+    """False for text in an element that serves something other than the page's main text.
+
+    Names say nothing against an article or what is around it: a layout without a sidebar is often called so.
+    """
+    article = next((at for at, label in enumerate(path) if label.split(".")[0] in ARTICLE), -1)
+    for at, label in enumerate(path):
+        name, *names = label.split(".")
+        if name in NOT_TEXT or name == "header" and not 0 <= article < at:
+            return False
+        if at > article and name not in ("html", "body") and any(map(_serves_other, names)):
             return False
-        inside |= name in ARTICLE
     return True
 
 

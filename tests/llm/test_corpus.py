@@ -129,6 +129,12 @@ def test_article_text_without_its_surroundings(spark):
     assert (got[50].text, got[51].text, got[52].text) == ("", "plain text", "")
 
 
+@pytest.mark.parametrize("around", ["<div class='content-sidebar-wrap'><article>{}</article></div>", "<main class='no-sidebar'>{}</main>", "<div id=search><article class='post-7 social'>{}</article></div>", "<div class='content-sidebar-wrap'>{}</div>"])
+def test_layout_names_do_not_hide_articles(around):
+    page = around.format("<p>Text</p><div class='share'>Send</div><div class='cookie-notice'>Accept</div>")
+    assert page_templates.main_text(page, None) == "Text"
+
+
 def test_articles_equal_their_markup(spark, sf0001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf0001}/pages.parquet").collect()}
     for row in page_templates.page_articles(spark, sf0001).collect():
