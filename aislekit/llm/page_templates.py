@@ -1,17 +1,16 @@
-"""Main text of web pages by template deduction from equivalence classes.
-
-Pages of a host come from few templates.  An element path that the template writes occurs equally often on each of
-its pages as the other paths of that template, so all of them share one occurrence vector over the host's pages.
-Vectors are never collected: a sum of hashes over the pages stands for each.  The classes that many pages hold, nested
-by their paths, are the template; what lies in its slots is content.  The slot with the article is found for the host
-as a whole, and each page then gives up the text blocks in it.  Menus, notices, adverts, comments and the like are left
-out by the role that their element has in HTML, never because their text is repeated.
+"""Main text of web pages from the element that holds the articles of their host.
+
+Pages of a host come from few templates, which put the article into the same element path on each page.  That path is
+found for the host as a whole, from article elements or else from where text differs between pages, and each page then
+gives up the text blocks in it.  Menus, notices, adverts, comments and the like are left out by the role that their
+element has in HTML.  Text inside the article's element is never left out because it is repeated.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -106,42 +105,39 @@ def host(url: str = "url") -> Column:
 
 
 def _paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each container path of a page: how often it holds a block, and how much text."""
+    """One row for each container path of a page: how much text it holds, and a checksum of the blocks right in it."""
     for batch in batches:
         rows = []
-        for site, key, page in zip(batch["host"], batch["page"], batch["html"]):
-            held: dict[tuple[str, ...], list[int]] = {}
+        for site, page in zip(batch["host"], batch["html"]):
+            held: dict[tuple[str, ...], list] = {}
             for path, text in blocks(page or ""):
                 if is_content(path):
                     for depth in range(len(path) + 1):
-                        counts = held.setdefault(path[:depth], [0, 0])
-                        counts[0] += depth == len(path)
-                        counts[1] += len(text)
-            rows += [(site, key, "/".join(p), len(p), n, size) for p, (n, size) in held.items()]
-        yield pd.DataFrame(rows, columns=["host", "page", "path", "depth", "blocks", "chars"])
+                        held.setdefault(path[:depth], [0, None])[0] += len(text)
+                    held[path][1] = zlib.crc32(text.encode("utf-8", "replace"), held[path][1] or 0)
+            rows += [(site, "/".join(p), len(p), size, own) for p, (size, own) in held.items()]
+        yield pd.DataFrame(rows, columns=["host", "path", "depth", "chars", "own"]).astype({"own": "Int64"})
 
 
-def article_slots(pages: DataFrame, frequent: float = 0.3, share: float = 0.6) -> DataFrame:
+def article_slots(pages: DataFrame, frequent: float = 0.3) -> DataFrame:
     """(host, slot): the element path that holds the articles of a host.
 
-    Paths with the same occurrence vector form a class; classes on less than ``frequent`` of the pages are no part
-    of the template.  Among the rest an article element wins, else the innermost one that still holds ``share`` of
-    the text.
+    That is the outermost article element found on at least ``frequent`` of the pages.  Hosts without one have the
+    smallest container around all text that differs between pages; text on a single page counts as such.
     """
-    found = pages.select(host().alias("host"), F.xxhash64("page_id", "url").alias("page"), "html").mapInPandas(
-        _paths, "host string, page bigint, path string, depth int, blocks bigint, chars bigint")
-    mark = F.xxhash64("page", F.signum("blocks"))
+    found = pages.select(host().alias("host"), "html").mapInPandas(_paths, "host string, path string, depth int, chars bigint, own bigint")
     paths = found.groupBy("host", "path", "depth").agg(
-        F.count("*").alias("pages"), F.sum("chars").alias("chars"),
-        F.sum(mark.bitwiseAND(F.lit((1 << 32) - 1))).alias("low"), F.sum(F.shiftrightunsigned(mark, 32)).alias("high"))
-    classes = paths.groupBy("host", "low", "high", "pages").agg(F.max(F.struct(
-        F.regexp_count("path", F.lit(r"(^|/)(article|main)\b")).cast("boolean").alias("is_article"), "chars", "depth", "path")).alias("best"),
-        F.collect_set(F.struct("path", "depth", "chars")).alias("members"))
-    whole = paths.where("depth = 0").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
-    slots = classes.join(whole, "host").where(F.col("pages") >= frequent * F.col("all_pages")).select("host", "all_chars", F.explode("members").alias("m")).select("host", "all_chars", "m.*")
-    named = F.regexp_like(F.element_at(F.split("path", "/"), -1), F.lit(r"^(article|main)\b"))
-    rank = F.struct(named.alias("named"), F.when(named, -F.col("depth")).otherwise((F.col("chars") >= share * F.col("all_chars")).cast("int") * F.col("depth")).alias("fit"), "chars", "path")
-    return slots.groupBy("host").agg(F.max(rank).alias("top")).select("host", F.col("top.path").alias("slot"))
+        F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.count("own").alias("filled"), F.min("own").alias("low"), F.max("own").alias("high"))
+    whole = paths.where("depth = 0").select("host", F.col("pages").alias("all_pages"))
+    steps = F.split("path", "/")
+    named = F.regexp_like(F.element_at(steps, -1), F.lit(r"^(article|main)\b")) & (F.col("pages") >= frequent * F.col("all_pages"))
+    differs = (F.col("low") != F.col("high")) | (F.col("filled") == 1)
+    slots = paths.join(whole, "host").groupBy("host").agg(
+        F.max(F.when(named, F.struct(-F.col("depth"), "chars", "path"))).alias("top"),
+        F.min(F.when(differs, steps)).alias("first"), F.max(F.when(differs, steps)).alias("last"))
+    # what the first and the last path in order begin with, all between them begin with
+    shared = F.expr("slice(first, 1, size(filter(sequence(1, least(size(first), size(last))), i -> slice(first, 1, i) = slice(last, 1, i))))")
+    return slots.select("host", F.coalesce("top.path", F.array_join(shared, "/")).alias("slot"))
 
 
 def main_text(page: str | None, slot: str | None) -> str:

@@ -135,6 +135,13 @@ def test_layout_names_do_not_hide_articles(around):
     assert page_templates.main_text(page, None) == "Text"
 
 
+def test_titles_beside_the_body_are_kept(spark):
+    rng = random.Random(11)
+    pages = [(i, f"https://blog.example/{i}", f"<body><div class=top>Our blog</div><div class=post><h1>Title {i}</h1><p>Intro {i}</p><div class=body><p>{prose(rng, 80)}</p></div></div></body>") for i in range(12)]
+    for row in page_templates.extract_articles(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect():
+        assert row.text.split("\n")[:2] == [f"Title {row.page_id}", f"Intro {row.page_id}"] and row.text.count("\n") == 2
+
+
 def test_articles_equal_their_markup(spark, sf0001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf0001}/pages.parquet").collect()}
     for row in page_templates.page_articles(spark, sf0001).collect():
