@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from aislekit.llm.texts import fold, sample_at_most
+from aislekit.llm.texts import fold
 from aislekit.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -42,10 +42,12 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 def train(labelled: DataFrame, most: int = 20_000) -> tuple[list[str], np.ndarray]:
     """Trigram probabilities of each language from (doc_id, text, lang) rows.
 
-    Fits on at most about ``most`` documents.  Returns the languages in order and an array of shape
-    (BUCKETS, languages).
+    Fits on at most about ``most`` documents of each language, so rare ones are learned too.  Returns the
+    languages in order and an array of shape (BUCKETS, languages).
     """
-    rows = sample_at_most(labelled.where("lang is not null and text is not null"), "doc_id", most)
+    usable = labelled.where("lang is not null and text is not null")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("size"))
+    rows = usable.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * most / F.col("size"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, np.ndarray] = {}

@@ -58,6 +58,11 @@ def test_language_of_mixed_and_odd_texts(spark, odd_docs):
     assert language_mixture.identify(odd_docs.limit(0), model).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "lorem ipsum", "aa") for i in range(3000)] + [(3000 + i, "xyz zyx", "bb") for i in range(2)]
+    assert language_mixture.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), most=20)[0] == ["aa", "bb"]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     got = language_mixture.document_languages(spark, sf001).where("held_out").join(labels, "doc_id").collect()
