@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions as F
 
 from aislekit.llm.texts import in_ranges, running_totals
 from aislekit.session import storage_root
@@ -42,11 +42,19 @@ def targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS, re
     return found
 
 
+def content_mark() -> Column:
+    """Tells documents apart that share an id; equal in every read, however the files are split."""
+    return F.xxhash64("text", "source")
+
+
 def measured(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, source, size) of every document, kept in the shared folder; a NULL text has size 0."""
+    """(row, doc_id, mark, source, size) of every document, kept in the shared folder; a NULL text has size 0.
+
+    ``row`` is unique, but holds for this table only.
+    """
     storage_root(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", size.alias("size")).checkpoint()
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", content_mark().alias("mark"), "source", size.alias("size")).checkpoint()
 
 
 def schedule(sized: DataFrame, block_words: int = 1024) -> tuple[DataFrame, DataFrame]:
@@ -79,8 +87,9 @@ def schedule(sized: DataFrame, block_words: int = 1024) -> tuple[DataFrame, Data
     edge = lambda rank: F.floor(rank * F.col("words").cast("decimal(38,0)") / F.col("slots")).cast("bigint")
     blocks = slots.join(F.broadcast(known), "number").select("number", "slot", cell, edge(F.col("rank") - 1).alias("low"), edge(F.col("rank")).alias("high"))
 
-    shuffled = in_ranges(sized.where("size > 0").withColumn("draw", F.xxhash64(F.lit("mix"), "doc_id", "row")), "source", ["draw", "row"])
-    stream = running_totals(shuffled, "source", ["draw", "row"], {"end": F.col("size")})
+    order = ["draw", "doc_id", "mark", "row"]  # only equal documents ever reach the last of these
+    shuffled = in_ranges(sized.where("size > 0").withColumn("draw", F.xxhash64(F.lit("mix"), "doc_id", "mark")), "source", order)
+    stream = running_totals(shuffled, "source", order, {"end": F.col("size")})
     passes = stream.join(F.broadcast(known.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name"))).select(
         "row", "size", "number", "words", cell, F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))).alias("turn"),
         (F.col("end") - F.col("size") + F.col("turn") * F.col("source_size")).alias("start")).where("start < words")
@@ -96,17 +105,24 @@ def mix_texts(docs: DataFrame, block_words: int = 1024) -> DataFrame:
     """The mix itself: the columns of ``docs`` with the words that each piece takes, ordered by ``mix_slot`` and
     ``mix_place``.
 
-    White space between words stays as it is.  ``docs`` must be a stored table, so that its rows keep their order.
+    White space between words stays as it is.  Columns of those two names that ``docs`` has already are replaced.  Equal
+    documents lend each other their texts, so pieces find their words again however ``docs`` is read the second time.
     """
-    pieces, _ = schedule(measured(docs), block_words)
-    own = pieces.groupBy("row").agg(F.collect_list(F.struct("slot", "place", "first_word", "n_words")).alias("pieces"))
+    docs = docs.drop("mix_slot", "mix_place")
+    sized = measured(docs)
+    pieces, _ = schedule(sized, block_words)
+    own = pieces.join(sized.select("row", F.col("doc_id").alias("id"), F.col("mark").alias("own_mark")), "row").groupBy("id", "own_mark").agg(
+        F.collect_list(F.struct("slot", "place", "first_word", "n_words")).alias("pieces"))
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     cut = lambda held: F.transform("pieces", lambda p: F.struct(
         p["slot"].alias("slot"), p["place"].alias("place"), F.array_join(F.slice(held, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), "").alias("text")))
     # the words are bound to a variable, so they are split once for all pieces
     parts = F.explode(F.get(F.transform(F.array(words), cut), F.lit(0))).alias("part")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct("*").alias("document")).join(own, "row").select("document", parts)
-    return rows.select(*((F.col("part.text") if c == "text" else F.col("document")[c]).alias(c) for c in docs.columns), F.col("part.slot").alias("mix_slot"), F.col("part.place").alias("mix_place"))
+    kept = docs.select("doc_id", content_mark().alias("mark"), "text", F.struct("*").alias("document"))
+    first = F.row_number().over(W.partitionBy("doc_id", "mark").orderBy("doc_id"))
+    rows = kept.withColumn("copy", first).where("copy = 1").join(own, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("own_mark")))
+    return rows.select("document", parts).select(
+        *((F.col("part.text") if c == "text" else F.col("document")[c]).alias(c) for c in docs.columns), F.col("part.slot").alias("mix_slot"), F.col("part.place").alias("mix_place"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

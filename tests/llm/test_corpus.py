@@ -226,6 +226,28 @@ def test_mix_takes_its_targets(spark, odd_docs):
     assert source_mix.mixed_documents(odd_docs).count() == len(ODD) and source_mix.mixed_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_a_mix_does_not_depend_on_file_splits(spark, sf0001, tmp_path):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumn("mix_slot", F.lit(7))
+    docs.unionByName(docs.limit(5)).repartition(9).write.parquet(f"{tmp_path}/docs")
+    held = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = [spark.conf.get(k) for k in held]
+    try:
+        taken = []
+        for size in ("64k", "64m"):
+            for k in held:
+                spark.conf.set(k, size if size == "64k" else "1m")
+            taken.append(sorted(map(tuple, source_mix.mixed_documents(spark.read.parquet(f"{tmp_path}/docs")).collect()), key=str))
+        assert taken[0] == taken[1]
+        mix = source_mix.mix_texts(spark.read.parquet(f"{tmp_path}/docs"))
+        for k in held:
+            spark.conf.set(k, "32k")  # the second read is split otherwise
+        assert sum(len(re.findall(source_mix.WORD, r.text)) for r in mix.collect()) == sum(r[4] for r in taken[0])
+        assert mix.columns == [*(c for c in docs.columns if c != "mix_slot"), "mix_slot", "mix_place"]
+    finally:
+        for k, v in zip(held, before):
+            spark.conf.set(k, v)
+
+
 def test_snapshots_collapse_to_the_longest(spark):
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "<|end|>")]
     logs = {1: talk[:1], 2: talk[:3], 3: talk, 4: talk, 5: [("user", "other")], 6: talk[1:], 7: [("user", "hi")] * 700}
