@@ -66,7 +66,7 @@ def pieces(text: str, pattern: str = PATTERN) -> list[str]:
 class Memo(dict):
     """Remembers what a function gave for its keys; starts anew when it holds ``most`` of them."""
 
-    def __init__(self, function: Callable, most: int = 1 << 19) -> None:
+    def __init__(self, function: Callable, most: int = 1 << 17) -> None:
         self.function, self.most = function, most
 
     def __missing__(self, key):
@@ -102,7 +102,7 @@ class Encoder:
         for token, i in self.ids.items():
             self.matches.add_word(token.decode("latin-1"), i)
         self.matches.make_automaton()
-        self.fits = Memo(lambda pair: self._fit(*pair))
+        self.beside = Memo(lambda pair: self._beside(*pair))
         self.known = Memo(self.encode_piece)
 
     def _fit(self, left: int, right: int) -> bool:
@@ -129,31 +129,36 @@ class Encoder:
                     if left == limit:
                         return True
 
-    def _longest(self, data: str, at: int) -> int:
-        """The longest token at a place of some Latin-1 text, -1 at its end."""
-        return next((token for _, token in self.matches.iter_long(data[at:at + self.most])), -1)
+    def _beside(self, left: int, token: int) -> int:
+        """The longest start of ``token`` that is a token and may follow ``left``, or -1."""
+        while token >= 0 and not self._fit(left, token):
+            token = self.shorter[token]
+        return token
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         """Token ids of one match of the split pattern."""
         data = piece.encode("utf-8", "surrogatepass").decode("latin-1")
-        found = [token for _, token in self.matches.iter_long(data)]
-        size, shorter, fits = self.size, self.shorter, self.fits
-        good = next((i for i, pair in enumerate(zip(found, found[1:]), 1) if not fits[pair]), 0)
-        if not good:  # a piece that is a token stays one, whatever the merges say
-            return tuple(found)
-        token, found = found[good], found[:good]
-        at, end, closed = sum(size[i] for i in found), len(data), set()
+        greedy = list(self.matches.iter_long(data))
+        if len(greedy) == 1:  # a piece that is a token stays one, whatever the merges say
+            return (greedy[0][1],)
+        size, beside, end = self.size, self.beside, len(data)
+        longest = {upto + 1 - size[token]: token for upto, token in greedy}
+        found = [greedy[0][1]]
+        at, closed = size[found[0]], set()
         while at < end:
-            upto = at + size[token]
-            if upto not in closed and (not found or fits[found[-1], token]):
+            token = longest.get(at, -1)
+            if token < 0:
+                token = longest[at] = next(self.matches.iter_long(data[at:at + self.most]))[1]
+            token = beside[found[-1], token] if found else token
+            while token >= 0 and at + size[token] in closed:
+                token = self.shorter[token]
+                token = beside[found[-1], token] if found and token >= 0 else token
+            if token >= 0:
                 found.append(token)
-                at, token = upto, self._longest(data, upto)
-            elif shorter[token] >= 0:
-                token = shorter[token]
+                at += size[token]
             else:
                 closed.add(at)
-                token = found.pop()
-                at -= size[token]
+                at -= size[found.pop()]
         return tuple(found)
 
     def encode(self, text: str, pattern: str = PATTERN) -> list[int]:
