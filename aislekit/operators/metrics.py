@@ -69,3 +69,32 @@ def multilabel_metrics(df: DataFrame, pred: str, actual: str) -> DataFrame:
     out = agg.withColumn("precision", _div(tp, tp + fp)).withColumn("recall", _div(tp, tp + fn))
     out = out.withColumn("f1", _div(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
     return out.select("items", "tp", "fp", "fn", "precision", "recall", "f1", "exact_matches")
+
+
+def label_metrics(df: DataFrame, pred: str, actual: str, labels: DataFrame) -> DataFrame:
+    """One-vs-rest metrics of many labels, and one row with a NULL label for all of them.
+
+    ``labels`` holds the labels to report in its only column.  Precision, recall and F1 are 0 where their divisor is 0.
+    In the last row, counts are sums and metrics are unweighted means over the labels that occur in ``df``, as
+    prediction or as truth.
+    """
+    name = labels.columns[0]
+    votes = df.select(F.inline(F.array(
+        F.struct(F.col(actual).alias(name), F.lit(1).alias("a"), F.lit(0).alias("p"), F.lit(0).alias("c")),
+        F.struct(F.col(pred).alias(name), F.lit(0).alias("a"), F.lit(1).alias("p"), (F.col(pred) == F.col(actual)).cast("int").alias("c")))))
+    counted = votes.groupBy(name).agg(*(F.sum(short).alias(long) for short, long in (("a", "actual"), ("p", "predicted"), ("c", "correct"))))
+    counts = ["actual", "predicted", "correct"]
+    each = labels.join(counted, name, "left").fillna(0, counts)
+    n = df.count()
+
+    def share(a, b):
+        return F.coalesce(_div(a.cast("double"), b), F.lit(0.0))
+
+    a, p, c = (F.col(x) for x in counts)
+    each = each.withColumns({"precision": share(c, p), "recall": share(c, a), "accuracy": share(n - a - p + 2 * c, F.lit(n))})
+    each = each.withColumn("f1", share(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+    metrics = ["precision", "recall", "accuracy", "f1"]
+    seen = F.col("actual") + F.col("predicted") > 0
+    overall = each.agg(*(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in counts),
+                       *(F.coalesce(F.avg(F.when(seen, F.col(x))), F.lit(0.0)).alias(x) for x in metrics))
+    return each.select(name, *counts, *metrics).unionByName(overall.withColumn(name, F.lit(None).cast("string")))

@@ -1,4 +1,4 @@
-"""Assortment jobs: exact nearest substitutes in the catalog."""
+"""Assortment jobs: exact nearest substitutes in the catalog, and items bought together."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.operators.joins import nearest_by_band
+from aislekit.session import job_dir
 from aislekit.sources.tables import read_table
 
 CATEGORY_GAP = 1000
@@ -39,3 +40,41 @@ d AS (SELECT q.sku, t.sku AS sub_sku,
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY sku ORDER BY distance, sub_sku) AS INTEGER) AS rank FROM d)
 SELECT sku, rank, sub_sku, CAST(distance AS BIGINT) AS distance FROM r WHERE rank <= 2
 """
+
+
+def basket_affinity(spark: SparkSession, root: str, per_mille: int = 1) -> DataFrame:
+    """Items bought together: support, confidence and lift of every ordered pair in at least ``per_mille`` of 1000 baskets.
+
+    A pair can't be more common than its rarer item, so rare items go first; what is left is a few thousand skus at
+    most, however large the catalog.  Each remaining item of a basket becomes a row of its own with the items after
+    it, so the pairs of a very large basket are dealt out over tasks and counted there before they are shuffled.
+    """
+    lines = read_table(spark, root, "scan_lines").where(F.col("sku").isNotNull() & (F.col("qty") > 0))
+    path = job_dir(spark, "basket_items")
+    lines.select("basket_id", "sku").distinct().write.parquet(path)
+    items = spark.read.parquet(path)
+    n = items.select("basket_id").distinct().count()
+    sold = items.groupBy("sku").agg(F.count("*").alias("baskets")).where(F.col("baskets") * 1000 >= n * per_mille)
+    baskets = items.join(sold.select("sku"), "sku").groupBy("basket_id").agg(F.array_sort(F.collect_list("sku")).alias("skus"))
+    heads = baskets.select(F.posexplode("skus").alias("at", "first"), "skus").select(
+        "first", F.slice("skus", F.col("at") + 2, F.size("skus")).alias("rest")).where(F.size("rest") > 0)
+    pairs = heads.repartition(F.xxhash64("first", "rest")).select("first", F.explode("rest").alias("second")).groupBy("first", "second").agg(
+        F.count("*").alias("baskets_together")).where(F.col("baskets_together") * 1000 >= n * per_mille)
+    both = pairs.select("baskets_together", F.inline(F.array(
+        F.struct(F.col("first").alias("if_sku"), F.col("second").alias("then_sku")),
+        F.struct(F.col("second").alias("if_sku"), F.col("first").alias("then_sku")))))
+    counted = both.join(sold.withColumnRenamed("sku", "if_sku").withColumnRenamed("baskets", "with_if"), "if_sku").join(
+        sold.withColumnRenamed("sku", "then_sku").withColumnRenamed("baskets", "with_then"), "then_sku")
+    together, total = F.col("baskets_together").cast("double"), F.lit(float(n))
+    return counted.select("if_sku", "then_sku", "baskets_together", (together / total).alias("support"),
+                          (together / F.col("with_if")).alias("confidence"),
+                          (together / F.col("with_if") / (F.col("with_then") / total)).alias("lift"))
+
+
+BASKET_AFFINITY_SQL = """
+WITH i AS (SELECT DISTINCT basket_id, sku FROM scan_lines WHERE sku IS NOT NULL AND qty > 0),
+n AS (SELECT count(DISTINCT basket_id) AS n FROM i), c AS (SELECT sku, count(*) AS k FROM i GROUP BY sku),
+p AS (SELECT a.sku AS if_sku, b.sku AS then_sku, count(*) AS t FROM i a JOIN i b ON a.basket_id = b.basket_id AND a.sku <> b.sku GROUP BY ALL)
+SELECT if_sku, then_sku, t AS baskets_together, t / n.n AS support, t / a.k AS confidence, (t / a.k) / (b.k / n.n) AS lift
+FROM p JOIN c a ON a.sku = if_sku JOIN c b ON b.sku = then_sku CROSS JOIN n WHERE t * 1000 >= n.n
+"""

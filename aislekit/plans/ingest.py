@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from aislekit.functions.columns import day_of
 from aislekit.operators.cdc import replace_by_keys
 from aislekit.session import job_dir
+from aislekit.sources.csv_exports import read_csv_export, write_csv_export
 from aislekit.sources.schemas import SCAN_LINES
 from aislekit.sources.tables import read_table
 from aislekit.sources.xml_notices import xml_rescued_ingest
@@ -238,3 +239,19 @@ SELECT a.*, s.sl AS stale_lines, s.sa AS stale_amount_cents,
        s.sl IS NULL OR s.sl <> a.lines OR s.sa IS DISTINCT FROM a.amount_cents AS changed
 FROM a LEFT JOIN s USING (store_id, scan_day)
 """
+
+CATALOG_EXPORT = ("sku string, barcode string, name string, category string, size_text string, ingredients string, health_score int, "
+                  "organic boolean, price_cents bigint, launched_on date")
+
+
+def catalog_csv_load(spark: SparkSession, root: str) -> DataFrame:
+    """Exports the catalog as CSV with a header line and loads it again under its declared types."""
+    path = job_dir(spark, "catalog_csv")
+    columns = [field.split()[0] for field in CATALOG_EXPORT.split(", ")]
+    write_csv_export(read_table(spark, root, "products").select(*columns), path)
+    return read_csv_export(spark, path, CATALOG_EXPORT)
+
+
+CATALOG_CSV_LOAD_SQL = """
+SELECT sku, barcode, name, category, size_text, ingredients, health_score, organic, price_cents, launched_on FROM products
+"""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislekit.functions.jsonish import flatten_arrays, is_number, parse_json, substitution_pairs
+from aislekit.operators.joins import latest_by
 from aislekit.session import job_dir
 from aislekit.sources.tables import read_table
 
@@ -124,3 +127,54 @@ def delivery_promises(spark: SparkSession, root: str) -> DataFrame:
         (F.date_trunc("minute", "deliver_by") != F.date_trunc("minute", "naive_deliver_by")).alias("late_if_naive"),
         F.datediff(F.to_date("deliver_by"), F.to_date("placed_local")).alias("calendar_days"),
         change.cast("int").alias("utc_offset_change_minutes"))
+
+
+_QUOTED = T.ArrayType(T.StructType([T.StructField("sku", T.StringType()), T.StructField("qty", T.DecimalType(38, 0))]))
+
+
+@F.pandas_udf(_QUOTED)
+def _manifest_items(texts: pd.Series) -> pd.Series:
+    """Objects with a text sku and a whole-number qty of up to 18 digits, reached through arrays only."""
+    out = []
+    for t in texts:
+        ok, v = parse_json(t)
+        out.append([{"sku": x["sku"], "qty": Decimal(x["qty"])} for _, x in flatten_arrays(v) if isinstance(x, dict) and isinstance(x.get("sku"), str)
+                    and isinstance(x.get("qty"), int) and not isinstance(x["qty"], bool) and abs(x["qty"]) < 10**18] if ok else None)
+    return pd.Series(out)
+
+
+def store_books(feed: DataFrame, stores: DataFrame) -> DataFrame:
+    """(store_id, book, book_key) of the one price book each store uses: its own, its region's or the chain's.
+
+    The book is chosen before any price is looked up, by which books have any row at all.
+    """
+    known = feed.select("scope", F.when(F.col("scope") == "store", F.col("store_id")).when(F.col("scope") == "region", F.col("region")).otherwise("").alias("book_key")).where(
+        "book_key is not null").distinct()
+    layers = stores.select("store_id", F.inline(F.array(
+        *(F.struct(F.lit(i).alias("layer"), F.lit(scope).alias("scope"), key.alias("book_key"))
+          for i, (scope, key) in enumerate((("store", F.col("store_id")), ("region", F.col("region")), ("chain", F.lit(""))))))))
+    return layers.join(known, ["scope", "book_key"]).groupBy("store_id").agg(
+        F.min_by(F.struct(F.col("scope").alias("book"), "book_key"), "layer").alias("b")).select("store_id", "b.*")
+
+
+def web_order_requote(spark: SparkSession, root: str, as_of: str = "2026-12-31") -> DataFrame:
+    """Every web order priced from the whole book of its store; an item that this book lacks has no price."""
+    feed = read_table(spark, root, "price_feed").where(F.col("price_cents").isNotNull() & (F.col("effective_day") <= F.lit(as_of).cast("date")))
+    orders = read_table(spark, root, "web_orders").select("order_id", "store_id", _manifest_items("manifest").alias("items"))
+    stores = orders.select("store_id").distinct().join(read_table(spark, root, "stores").select("store_id", "region"), "store_id", "left")
+    books = store_books(feed, stores)
+    key = F.when(F.col("scope") == "store", F.col("store_id")).when(F.col("scope") == "region", F.col("region")).otherwise("")
+    prices = latest_by(feed.select(F.col("scope").alias("book"), key.alias("book_key"), "sku", "price_cents", "effective_day", "feed_batch", "entry_id"),
+                       ["book", "book_key", "sku"], ["effective_day", "feed_batch", "entry_id"], ["price_cents"])
+    path = job_dir(spark, "quoted_orders")
+    orders.join(books, "store_id", "left").write.parquet(path)  # manifests are parsed once
+    held = spark.read.parquet(path)
+    wanted = held.select("order_id", "book", "book_key", F.explode("items").alias("item")).groupBy("order_id", "book", "book_key", "item.sku").agg(
+        F.count("*").alias("n"), F.sum("item.qty").alias("qty"))
+    quoted = wanted.join(prices, ["book", "book_key", "sku"]).groupBy("order_id").agg(
+        F.sum("n").alias("priced_items"), F.sum(F.col("qty") * F.col("price_cents")).alias("total_cents"))
+    parsed = F.col("items").isNotNull()
+    return held.join(quoted, "order_id", "left").select(
+        "order_id", "book", F.when(parsed, F.size("items")).cast("bigint").alias("items"),
+        F.when(parsed, F.coalesce("priced_items", F.lit(0))).alias("priced_items"),
+        F.when(parsed, F.coalesce("total_cents", F.lit(0))).try_cast("bigint").alias("total_cents"))

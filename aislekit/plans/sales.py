@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions.columns import day_of, round_half_away
 from aislekit.operators.aggregates import grain_id, key_drivers, multi_grain, time_bucket_summary, union_tagged
 from aislekit.session import job_dir
-from aislekit.sources.tables import read_table, scan_lines, scan_lines_by
+from aislekit.sources.tables import distinct_by, read_table, scan_lines, scan_lines_by
 
 
 def _products(spark, root, *cols):
@@ -603,3 +603,27 @@ SELECT region, driver, method, count(*) AS n,
        CASE WHEN var_samp(x) > 0 AND var_samp(y) > 0 THEN covar_samp(x, y) / sqrt(var_samp(x) * var_samp(y)) END AS r
 FROM u GROUP BY GROUPING SETS ((region, driver, method), (driver, method))
 """
+
+
+def lateness(feed: DataFrame, name: str, happened: Column, loaded: Column, allowed_minutes: int) -> DataFrame:
+    """Rows, late rows and worst delay in whole minutes of one feed per store, by its own two times and allowance."""
+    delay = F.timestamp_diff("MINUTE", happened, loaded)
+    return feed.select("store_id", delay.alias("delay")).groupBy("store_id").agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("delay") > allowed_minutes).alias("late_rows"),
+        F.max("delay").alias("max_delay_min")).select(F.lit(name).alias("feed"), "*")
+
+
+def feed_freshness_board(spark: SparkSession, root: str) -> DataFrame:
+    """One freshness board for till scans (15 minutes allowed) and price tags (30 minutes from the day they hold)."""
+    scans = scan_lines(spark, root, ["store_id", "scanned_at", "loaded_at"])
+    tags = distinct_by(read_table(spark, root, "price_feed"), ["entry_id"], ["store_id", "effective_day", "sent_at"])
+    return lateness(scans, "scans", F.col("scanned_at"), F.col("loaded_at"), 15).unionByName(
+        lateness(tags, "price_tags", F.col("effective_day").cast("timestamp_ntz"), F.col("sent_at"), 30))
+
+
+FEED_FRESHNESS_BOARD_SQL = """
+WITH a AS (SELECT DISTINCT ON (line_id) 'scans' AS feed, store_id, epoch_us(loaded_at) - epoch_us(scanned_at) AS us, 15 AS allowed FROM scan_lines),
+b AS (SELECT DISTINCT ON (entry_id) 'price_tags' AS feed, store_id, epoch_us(sent_at) - epoch_us(CAST(effective_day AS TIMESTAMP)) AS us, 30 AS allowed FROM price_feed)
+SELECT feed, store_id, count(*) AS n_rows, count(*) FILTER (WHERE us // 60000000 > allowed AND us > 0) AS late_rows,
+       max(CAST(trunc(us / 60000000.0) AS BIGINT)) AS max_delay_min FROM (FROM a UNION ALL FROM b) GROUP BY ALL
+"""

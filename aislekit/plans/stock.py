@@ -283,3 +283,75 @@ def append_with_cast(spark: SparkSession, root: str, split_version: int = 26) ->
 
 
 APPEND_WITH_CAST_SQL = "SELECT * FROM stock_snapshots"
+
+
+def accepted_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of goods that really came in: of each delivery the lowest attempt with good quantities and known skus only."""
+    lines = distinct_by(read_table(spark, root, "receipt_lines"), ["delivery_id", "attempt", "line_no"])
+    decided = booking_decisions(lines, read_table(spark, root, "products").select("sku"), None)
+    return lines.join(decided.where("status = 'booked'").select("delivery_id", "attempt"), ["delivery_id", "attempt"])
+
+
+def flows_between_counts(counts: DataFrame, events: DataFrame, keys: list[str], number: str, at: str, amounts: list[str]) -> DataFrame:
+    """Adds to each count the sums of ``amounts`` over its key's events after the count before it, up to its own time.
+
+    ``counts`` are numbered by ``number``, and both tables have their time in ``at``; sums are NULL for the first count of a key.  Events are first
+    summed by day.  On days with a count they are summed by how many counts of that day came before them, so that an
+    event at the very time of a count belongs to it.  One ordered pass per key then takes running totals over these
+    sums; it never sees single events.
+    """
+    day = F.to_date(at)
+    count_days = counts.select(day.alias("day")).distinct()
+    by_day = events.withColumn("day", day)
+    busy = by_day.join(F.broadcast(count_days), "day", "left_semi")
+    calm = by_day.join(F.broadcast(count_days), "day", "left_anti")
+    times = counts.groupBy(*keys, day.alias("day")).agg(F.array_sort(F.collect_set(at)).alias("times"))
+    earlier = F.coalesce(F.size(F.filter("times", lambda t: t < F.col(at))), F.lit(0))
+    slotted = busy.join(times, [*keys, "day"], "left").withColumn("slot", F.when(F.col("times").isNull(), 0).otherwise(earlier))
+    sums = [F.sum(a).alias(a) for a in amounts]
+    flows = slotted.groupBy(*keys, "day", "slot").agg(*sums).unionByName(
+        calm.groupBy(*keys, "day").agg(*sums).withColumn("slot", F.lit(0)))
+    placed = counts.withColumn("day", day).join(times, [*keys, "day"])
+    placed = placed.withColumn("slot", F.array_position("times", F.col(at)).cast("int") - 1).drop("times")
+    both = placed.withColumn("is_count", F.lit(1)).unionByName(flows.withColumn("is_count", F.lit(0)), allowMissingColumns=True)
+    order = Window.partitionBy(*keys).orderBy("day", "slot", "is_count")
+    running = both.withColumns({a: F.coalesce(F.sum(a).over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)) for a in amounts})
+    before = Window.partitionBy(*keys).orderBy(number)
+    return running.where("is_count = 1").withColumns({a: F.col(a) - F.lag(a).over(before) for a in amounts}).drop("day", "slot", "is_count")
+
+
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every stock count beside what the count before it, goods received and units sold since lead to expect."""
+    keys = ["store_id", "sku"]
+    counts = stock_rows(spark, root).groupBy(*keys, "snapshot_version").agg(
+        F.coalesce(F.sum("on_hand"), F.lit(0)).cast("bigint").alias("counted"), F.max("taken_at").alias("at"))
+    came = accepted_receipts(spark, root).select(*keys, F.col("received_at").alias("at"), F.col("qty").cast("bigint").alias("received"), F.lit(0).cast("bigint").alias("sold"))
+    went = scan_lines(spark, root, [*keys, "scanned_at", "qty"], where=F.col("sku").isNotNull() & F.col("qty").isNotNull()).select(
+        *keys, F.col("scanned_at").alias("at"), F.lit(0).cast("bigint").alias("received"), F.col("qty").cast("bigint").alias("sold"))
+    flows = flows_between_counts(counts, came.unionByName(went), keys, "snapshot_version", "at", ["received", "sold"])
+    previous = F.lag("counted").over(Window.partitionBy(*keys).orderBy("snapshot_version"))
+    j = flows.withColumn("previous_units", previous).where("previous_units is not null").join(
+        read_table(spark, root, "products").select("sku", "cost_cents"), "sku", "left")
+    expected = F.col("previous_units") + F.col("received") - F.col("sold")
+    gap = F.col("counted") - expected
+    return j.select(*keys, "snapshot_version", "previous_units", "received", "sold", expected.alias("expected"), "counted",
+                    gap.alias("gap"), (gap * F.col("cost_cents")).alias("gap_value_cents"))
+
+
+STOCK_RECONCILIATION_SQL = """
+WITH s AS (SELECT DISTINCT ON (snapshot_version, store_id, sku, lot) * FROM stock_snapshots),
+c AS (SELECT store_id, sku, snapshot_version, CAST(coalesce(sum(on_hand), 0) AS BIGINT) AS counted, max(taken_at) AS t FROM s GROUP BY ALL),
+w AS (SELECT *, lag(counted) OVER o AS previous_units, lag(t) OVER o AS since FROM c WINDOW o AS (PARTITION BY store_id, sku ORDER BY snapshot_version)),
+r AS (SELECT DISTINCT ON (delivery_id, attempt, line_no) * FROM receipt_lines),
+a AS (SELECT delivery_id, attempt FROM r GROUP BY ALL HAVING bool_and(coalesce(qty > 0, false) AND sku IN (SELECT sku FROM products))),
+f AS (SELECT delivery_id, min(attempt) AS attempt FROM a GROUP BY ALL),
+g AS (SELECT r.* FROM r JOIN f USING (delivery_id, attempt)),
+l AS (SELECT DISTINCT ON (line_id) store_id, sku, scanned_at, qty FROM scan_lines),
+i AS (SELECT w.store_id, w.sku, snapshot_version, sum(qty) AS q FROM w JOIN g ON g.store_id = w.store_id AND g.sku = w.sku AND received_at > since AND received_at <= t GROUP BY ALL),
+o AS (SELECT w.store_id, w.sku, snapshot_version, sum(qty) AS q FROM w JOIN l ON l.store_id = w.store_id AND l.sku = w.sku AND scanned_at > since AND scanned_at <= t GROUP BY ALL),
+j AS (SELECT w.*, CAST(coalesce(i.q, 0) AS BIGINT) AS received, CAST(coalesce(o.q, 0) AS BIGINT) AS sold FROM w
+      LEFT JOIN i USING (store_id, sku, snapshot_version) LEFT JOIN o USING (store_id, sku, snapshot_version) WHERE previous_units IS NOT NULL)
+SELECT j.store_id, j.sku, snapshot_version, previous_units, received, sold, previous_units + received - sold AS expected, counted,
+       counted - (previous_units + received - sold) AS gap, (counted - (previous_units + received - sold)) * p.cost_cents AS gap_value_cents
+FROM j LEFT JOIN products p ON p.sku = j.sku
+"""

@@ -5,10 +5,10 @@ import inspect
 import pytest
 
 from aislekit.plans import (assortment, catalog, forecasting, geo, graphs, ingest, models, orders, pricing,
-                            quality, sales, sketches, stock, store_ops, text_jobs)
+                            quality, routing, sales, sketches, stock, store_ops, text_jobs, vectors)
 
-MODULES = [assortment, catalog, forecasting, geo, graphs, ingest, models, orders, pricing, quality, sales, sketches,
-           stock, store_ops, text_jobs]
+MODULES = [assortment, catalog, forecasting, geo, graphs, ingest, models, orders, pricing, quality, routing, sales, sketches,
+           stock, store_ops, text_jobs, vectors]
 JOBS = [(m.__name__.rsplit(".", 1)[-1], name, fn) for m in MODULES for name, fn in inspect.getmembers(m, inspect.isfunction)
         if fn.__module__ == m.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]]
 
