@@ -64,16 +64,23 @@ def pieces(text: str, pattern: str = PATTERN) -> list[str]:
 
 
 class Memo(dict):
-    """Remembers what a function gave for its keys; starts anew when it holds ``most`` of them."""
+    """Remembers what a function gave for its keys.
+
+    When it holds ``most`` of them it starts anew, but keys asked again soon come back from the last filling, so
+    common ones are never lost.
+    """
 
     def __init__(self, function: Callable, most: int = 1 << 17) -> None:
-        self.function, self.most = function, most
+        self.function, self.most, self.older = function, most, {}
 
     def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        found = self.function(key)
+        found = self.older.get(key)
+        if found is None:
+            found = self.function(key)
         if not isinstance(key, str) or len(key) <= SHORT:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
             self[key] = found
         return found
 
