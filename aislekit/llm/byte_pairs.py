@@ -199,10 +199,9 @@ def encode(text: Column, tokens: Broadcast, pattern: str = PATTERN) -> Column:
 
 def decode(ids: Column, tokens: Broadcast) -> Column:
     """The bytes behind a column of token ids; NULL counts as no ids."""
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(tokens.value)
-        for batch in batches:
-            yield pd.Series([b"" if i is None else encoder.decode(i.tolist()) for i in batch], dtype=object)
+    def decoded(ids: pd.Series) -> pd.Series:
+        token = tokens.value.__getitem__  # needs no encoder, which would take far more memory
+        return pd.Series([b"" if i is None else b"".join(map(token, i.tolist())) for i in ids], dtype=object)
 
     return F.pandas_udf(decoded, "binary")(ids)
 
