@@ -6,6 +6,7 @@ They only touch one payload at a time; Spark partitions the rows.
 from __future__ import annotations
 
 import json
+import math
 import re
 
 
@@ -32,18 +33,45 @@ def strip_nulls(value):
 
 
 def parse_json(text):
-    """Parse JSON text; ``(ok, value)`` with ``ok`` False for NULL or malformed text."""
+    """Parse JSON text; ``(ok, value)`` with ``ok`` False for NULL or malformed text.
+
+    Text nested deeper than Python's parser goes, some ten thousand levels, counts as malformed.
+    """
     if text is None:
         return False, None
     try:
-        return True, json.loads(text)
+        return True, json.loads(text, parse_constant=_reject, parse_int=_whole)
     except (ValueError, RecursionError):
         return False, None
 
 
+def _reject(name):
+    raise ValueError(f"{name} is no JSON")
+
+
+def _whole(digits):
+    return int(digits) if len(digits) < 4000 else float(digits)
+
+
+_ENDLESS = "\ufdd0endless"  # holds the place of numbers beyond any double
+
+
+def _spelled(value):
+    if isinstance(value, dict):
+        return {k: _spelled(x) for k, x in value.items()}
+    if isinstance(value, list):
+        return [_spelled(x) for x in value]
+    return _ENDLESS + ("-" if value < 0 else "") if isinstance(value, float) and math.isinf(value) else value
+
+
 def compact(value) -> str:
-    """JSON text without spaces; halves of broken surrogate pairs stay escaped, as UTF-8 can't hold them."""
+    """JSON text without spaces; halves of broken surrogate pairs stay escaped, as UTF-8 can't hold them.
+
+    A number beyond any double is written as 1e999.
+    """
     text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if "Infinity" in text:
+        text = re.sub(f'"{_ENDLESS}(-?)"', r"\g<1>1e999", json.dumps(_spelled(value), separators=(",", ":"), ensure_ascii=False))
     return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
 
 
@@ -63,6 +91,16 @@ def flatten_arrays(value):
     return found
 
 
+def as_double(v):
+    """A JSON number as a double, beyond the largest one as infinity; None for anything else."""
+    if not is_number(v):
+        return None
+    try:
+        return float(v)
+    except OverflowError:
+        return math.inf if v > 0 else -math.inf
+
+
 def is_number(v) -> bool:
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 

@@ -179,10 +179,10 @@ def unit_price_labels(spark: SparkSession, root: str) -> DataFrame:
     rounded = ``(2 * x * 100 + size) div (2 * size)`` for non-negative x.
     """
     p = read_table(spark, root, "products")
-    m = F.regexp_extract("size_text", r"^([0-9]+) ?(g|G|ml|ML)$", 1)
-    u = F.regexp_extract("size_text", r"^([0-9]+) ?(g|G|ml|ML)$", 2)
-    sized = p.where(F.col("size_text").rlike(r"^[0-9]+ ?(g|G|ml|ML)$")).select(
-        "sku", "price_cents", "cost_cents", m.cast("int").alias("size"), F.lower(u).alias("unit")).where(
+    m = F.regexp_extract("size_text", r"^([0-9]+) ?(g|G|ml|ML)\z", 1)
+    u = F.regexp_extract("size_text", r"^([0-9]+) ?(g|G|ml|ML)\z", 2)
+    sized = p.where(F.col("size_text").rlike(r"^[0-9]+ ?(g|G|ml|ML)\z")).select(
+        "sku", "price_cents", "cost_cents", m.try_cast("int").alias("size"), F.lower(u).alias("unit")).where(
         F.col("size") > 0)
     price, size = F.col("price_cents"), F.col("size")
     cut = F.expr("(price_cents * 100) div size")
@@ -226,9 +226,9 @@ def pack_size_ranking(spark: SparkSession, root: str) -> DataFrame:
     first_count = F.try_element_at(F.regexp_extract_all(s, F.lit(COUNT_RE), 1), F.lit(1))
     x = p.select("sku", "category", "price_cents", s.alias("s"), last_amount.alias("amt"),
                  first_count.alias("first_count"))
-    # the last amount starts at its last occurrence in the text (1-based)
-    start = F.expr("length(s) - locate(reverse(amt), reverse(s)) - length(amt) + 2")
-    prefix = F.col("s").substr(F.lit(1), start - 1)
+    # everything up to the end of the last amount, less that amount
+    upto = F.array_join(F.regexp_extract_all("s", F.lit("(?s).*?" + AMOUNT_RE), 0), "")
+    prefix = upto.substr(F.lit(1), F.length(upto) - F.length("amt"))
     x = x.withColumn("cnt_before", F.try_element_at(F.regexp_extract_all(prefix, F.lit(COUNT_RE), 1), F.lit(1)))
     num = F.regexp_extract("amt", AMOUNT_RE, 1).cast("double")
     unit_raw = F.regexp_replace(F.regexp_extract("amt", AMOUNT_RE, 2), r"[.\s]", "")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislekit.functions.jsonish import flatten_arrays, is_number, parse_json, substitution_pairs
+from aislekit.functions.jsonish import as_double, flatten_arrays, parse_json, substitution_pairs
 from aislekit.operators.joins import latest_by
 from aislekit.session import job_dir
 from aislekit.sources.tables import read_table
@@ -71,15 +71,18 @@ def _flatten_manifest(texts: pd.Series) -> pd.Series:
             obj = isinstance(x, dict)
             q = x.get("qty") if obj else None
             pc = x.get("price_cents") if obj else None
-            items.append({"path": path, "is_object": obj, "qty": float(q) if is_number(q) else None,
-                          "price_cents": float(pc) if is_number(pc) else None})
+            items.append({"path": path, "is_object": obj, "qty": as_double(q),
+                          "price_cents": as_double(pc)})
         out.append(items)
     return pd.Series(out)
 
 
 def nested_basket_lines(spark: SparkSession, root: str) -> DataFrame:
     """Flatten tote manifests nested to any depth, in order, without entering objects; write one row per
-    item with its position path, then total items, objects, units and value per order."""
+    item with its position path, then total items, objects, units and value per order.
+
+    Totals too large for a bigint are NULL.
+    """
     orders = read_table(spark, root, "web_orders").select("order_id", "manifest")
     flat = orders.select("order_id", _flatten_manifest("manifest").alias("items"))
     base = job_dir(spark, "basket_lines")
@@ -98,8 +101,8 @@ def nested_basket_lines(spark: SparkSession, root: str) -> DataFrame:
     bad = F.col("_bad")
     return agg.select("order_id", F.when(~bad, F.col("items")).alias("items"),
                       F.when(~bad, F.col("objects")).alias("objects"),
-                      F.when(~bad, F.col("units")).cast("bigint").alias("units"),
-                      F.when(~bad, F.col("value_cents")).cast("bigint").alias("value_cents"))
+                      F.when(~bad, F.col("units")).try_cast("bigint").alias("units"),
+                      F.when(~bad, F.col("value_cents")).try_cast("bigint").alias("value_cents"))
 
 
 def delivery_promises(spark: SparkSession, root: str) -> DataFrame:

@@ -32,13 +32,16 @@ def receipt_line_matcher(spark: SparkSession, root: str) -> DataFrame:
                     round_half_away(F.coalesce(margin, F.lit(0.0)), 4).alias("margin"))
 
 
-WEIGHED_RE = r"^(.+?) (\d+\.\d{3}) kg @ (\d+\.\d{2})/kg (\d+\.\d{2})$"
-MULTI_RE = r"^(.+?) (\d+) @ (\d+\.\d{2}) (\d+\.\d{2})$"
-SINGLE_RE = r"^(.+?) (\d+\.\d{2})$"
+WEIGHED_RE = r"^(.+?) (\d+\.\d{3}) kg @ (\d+\.\d{2})/kg (\d+\.\d{2})\z"
+MULTI_RE = r"^(.+?) (\d+) @ (\d+\.\d{2}) (\d+\.\d{2})\z"
+SINGLE_RE = r"^(.+?) (\d+\.\d{2})\z"
 
 
 def receipt_line_items(spark: SparkSession, root: str) -> DataFrame:
-    """Turn printed till text into packed, weighed or unparsed items; weighed amounts round half up."""
+    """Turn printed till text into packed, weighed or unparsed items; weighed amounts round half up.
+
+    A printed number too long for its column is NULL.
+    """
     lines = scan_lines(spark, root, ["till_text"])
     t = F.col("till_text")
 
@@ -47,20 +50,20 @@ def receipt_line_items(spark: SparkSession, root: str) -> DataFrame:
 
     weighed, multi, single = t.rlike(WEIGHED_RE), t.rlike(MULTI_RE), t.rlike(SINGLE_RE)
     def cents(c):
-        return (c.cast("decimal(12,2)") * 100).cast("bigint")
+        return (c.try_cast("decimal(12,2)") * 100).try_cast("bigint")
 
-    kg = g(WEIGHED_RE, 2).cast("decimal(9,3)")
-    wprice = g(WEIGHED_RE, 3).cast("decimal(10,2)")
+    kg = g(WEIGHED_RE, 2).try_cast("decimal(9,3)")
+    wprice = g(WEIGHED_RE, 3).try_cast("decimal(10,2)")
     out = lines.select(
         "line_id",
         F.when(weighed, "weighed").when(multi | single, "packed").otherwise("unparsed").alias("kind"),
         F.when(weighed, g(WEIGHED_RE, 1)).when(multi, g(MULTI_RE, 1)).when(single, g(SINGLE_RE, 1)).alias("name"),
-        F.when(weighed, F.lit(1)).when(multi, g(MULTI_RE, 2).cast("int")).when(single, F.lit(1)).alias("qty"),
+        F.when(weighed, F.lit(1)).when(multi, g(MULTI_RE, 2).try_cast("int")).when(single, F.lit(1)).alias("qty"),
         F.when(weighed, kg).alias("kg"),
-        F.when(weighed, wprice).when(multi, g(MULTI_RE, 3).cast("decimal(10,2)")).when(
-            single, g(SINGLE_RE, 2).cast("decimal(10,2)")).alias("unit_price"),
-        F.when(weighed, (F.round(kg * wprice, 2) * 100).cast("bigint"))
-        .when(multi, (g(MULTI_RE, 2).cast("decimal(20,0)") * g(MULTI_RE, 3).cast("decimal(10,2)") * 100).cast("bigint"))
+        F.when(weighed, wprice).when(multi, g(MULTI_RE, 3).try_cast("decimal(10,2)")).when(
+            single, g(SINGLE_RE, 2).try_cast("decimal(10,2)")).alias("unit_price"),
+        F.when(weighed, (F.round(kg * wprice, 2) * 100).try_cast("bigint"))
+        .when(multi, (g(MULTI_RE, 2).try_cast("decimal(20,0)") * g(MULTI_RE, 3).try_cast("decimal(10,2)") * 100).try_cast("bigint"))
         .when(single, cents(g(SINGLE_RE, 2))).alias("amount_cents"),
         F.when(weighed, cents(g(WEIGHED_RE, 4))).when(multi, cents(g(MULTI_RE, 4))).when(
             single, cents(g(SINGLE_RE, 2))).alias("printed_cents"),

@@ -6,9 +6,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from aislekit.functions.jsonish import compact, flatten_arrays, strip_nulls
+from aislekit.functions.jsonish import compact, flatten_arrays, parse_json, strip_nulls
+from aislekit.functions.network import parse_ip
 from aislekit.operators.aggregates import key_drivers
-from aislekit.plans import catalog, forecasting, pricing, quality, store_ops, text_jobs
+from aislekit.plans import catalog, forecasting, orders, pricing, quality, store_ops, text_jobs
 from aislekit.streaming.publish import SnapshotTable
 
 
@@ -117,3 +118,28 @@ def test_a_trip_may_pass_midnight(spark, tmp_path):
     assert [tuple(r) for r in got] == [
         ("C1", 1, at(1, 23, 20), at(2, 0, 35), 3, 2), ("C1", 2, at(2, 1, 21), at(2, 1, 21), 1, 1),
         ("C2", 1, at(2, 0, 35), at(2, 0, 35), 1, 1)]
+
+
+def test_long_numbers_and_line_breaks_harm_nothing(spark, tables):
+    root = tables("products", [dict(sku=k, category="c", price_cents=p, cost_cents=1, size_text=t) for k, p, t in (
+        ("A", 100, "99999999999 g"), ("B", 100, "500 g\n"), ("C", 100, "500 g"), ("D", 100, "5g 6 pack 15gx"))])
+    assert [(r.sku, r["size"]) for r in catalog.unit_price_labels(spark, root).collect()] == [("C", 500)]
+    assert {r.sku: r.base_qty for r in catalog.pack_size_ranking(spark, root).collect()}["D"] == 5
+    tables("scan_lines", [dict(line_id=i, store_id="s", lane="L", amount_cents=1, till_text=t, payload=p) for i, (t, p) in enumerate((
+        ("MILK 99999999999 @ 1.00 1.00", '{"a":1,"a":2,"tender":"card"}'), ("MILK 1.00\n", None), ("MILK 1.00", "NaN")))])
+    assert {r.line_id: (r.kind, r.qty) for r in text_jobs.receipt_line_items(spark, root).collect()} == {0: ("packed", None), 1: ("unparsed", None), 2: ("packed", 1)}
+    assert {(r.valid, r.tender): r.lines for r in quality.payload_quarantine(spark, root).collect()} == {(True, "card"): 1, (False, None): 2}
+
+
+def test_endless_numbers_in_orders(spark, tables):
+    texts = ['[{"qty":1e999,"price_cents":1}]', '[{"qty":%s}]' % ("9" * 401), '[{"qty":NaN}]', '[{"qty":2,"price_cents":3}]', '[{"qty":%s}]' % ("9" * 5000)]
+    root = tables("web_orders", [dict(order_id=str(i), manifest=t) for i, t in enumerate(texts)])
+    got = {r.order_id: (r["items"], r.units, r.value_cents) for r in orders.nested_basket_lines(spark, root).collect()}
+    assert got == {"0": (1, None, None), "1": (1, None, None), "2": (None, None, None), "3": (1, 2, 6), "4": (1, None, None)}
+    assert parse_json("[NaN]") == (False, None) and compact(parse_json('{"a":[-1e999,"Infinity"]}')[1]) == '{"a":[-1e999,"Infinity"]}'
+
+
+def test_addresses_are_read_whole():
+    assert parse_ip("010.0.0.1")[0] == "10.0.0.1" and parse_ip("0" * 5000 + "1.2.3.4")[0] == "1.2.3.4"
+    for bad in ("10.0.0.1\n", "１0.0.0.1", "9" * 5000 + ".0.0.1", "::1\n"):
+        assert parse_ip(bad) == (None, None, None)
