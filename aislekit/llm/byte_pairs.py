@@ -70,7 +70,7 @@ class Memo(dict):
     common ones are never lost.
     """
 
-    def __init__(self, function: Callable, most: int = 1 << 17) -> None:
+    def __init__(self, function: Callable, most: int = 1 << 16) -> None:
         self.function, self.most, self.older = function, most, {}
 
     def __missing__(self, key):
@@ -212,6 +212,7 @@ def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = Non
     ``vocabulary`` is a rank file, by default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.  A NULL
     text counts as empty, repeated rows stay.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")  # a batch holds its texts and all their ids
     tokens = shared_tokens(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = read_table(spark, root, "documents").select("doc_id", encode(F.col("text"), tokens).alias("ids"))
     return docs.select(
