@@ -70,7 +70,7 @@ class Memo(dict):
     common ones are never lost.
     """
 
-    def __init__(self, function: Callable, most: int = 1 << 16) -> None:
+    def __init__(self, function: Callable, most: int = 1 << 18) -> None:
         self.function, self.most, self.older = function, most, {}
 
     def __missing__(self, key):
