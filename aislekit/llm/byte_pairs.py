@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -35,8 +36,8 @@ NEWER = """
 1df90-1df96 1dfcd-1dfff 1e6c0-1e6de 1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed 1e6f0-1e6f4 1e6fe-1e6ff 2b73a-2b73f 2b81e
 2cea2-2cead 323b0-33479 3d000-3fc3f
 """
-OLDEST = 0x558
 UNASSIGNED = "\uffff"
+BEYOND = re.compile("[\ud800-\udfff\U00010000-\U0010ffff]")
 SHORT = 40  # pieces up to this many characters are remembered with their ids
 
 
@@ -49,18 +50,37 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks.get(i, b"") for i in range(max(ranks) + 1)]
 
 
+def _ranges(kind: str) -> str:
+    """The characters of one kind up to U+FFFF, as ranges of a character class; those of NEWER belong to no kind."""
+    newer = re.compile("[" + "".join("-".join(chr(int(end, 16)) for end in part.split("-")) for part in NEWER.split()) + "]")
+    every = newer.sub(UNASSIGNED, "".join(map(chr, chain(range(0xD800), range(0xE000, 0x10000)))))
+    runs = (match.span() for match in regex.finditer(f"{kind}+", every))
+    place = lambda i: i if i < 0xD800 else i + 0x800  # surrogates are left out of ``every``
+    return "".join(f"\\u{place(start):04x}-\\u{place(end - 1):04x}" for start, end in runs)
+
+
 @lru_cache(maxsize=8)
-def splitter(pattern: str) -> tuple[regex.Pattern, re.Pattern]:
+def splitter(pattern: str) -> tuple[re.Pattern, regex.Pattern, re.Pattern]:
+    """The split pattern for texts up to U+FFFF and for all others, and the pattern of the characters in NEWER.
+
+    The first has its kinds of characters written out, which Python's own engine matches several times as fast.
+    """
+    plain = pattern
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        ranges = _ranges(kind)
+        plain = re.sub(r"(\[\^?(?:[^\]\\]|\\.)*?)" + re.escape(kind), lambda found: found[1] + ranges, plain)
+        plain = plain.replace(kind, f"[{ranges}]")
+    plain = plain.replace(r"\S", f"[^{_ranges(chr(92) + 's')}]")
     newer = "".join("-".join(chr(int(end, 16)) for end in part.split("-")) for part in NEWER.split())
-    return regex.compile(pattern), re.compile(f"[{newer}]")
+    return re.compile(plain), regex.compile(pattern), re.compile(f"[{newer}]")
 
 
 def pieces(text: str, pattern: str = PATTERN) -> list[str]:
     """The matches of the split pattern, in order."""
-    split, newer = splitter(pattern)
-    if text.isascii() or np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).max() < OLDEST or not newer.search(text):
-        return split.findall(text)
-    return [text[slice(*match.span())] for match in split.finditer(newer.sub(UNASSIGNED, text))]
+    plain, full, newer = splitter(pattern)
+    if text.isascii() or not BEYOND.search(text):
+        return plain.findall(text)
+    return [text[slice(*match.span())] for match in full.finditer(newer.sub(UNASSIGNED, text))]
 
 
 class Memo(dict):
@@ -110,7 +130,7 @@ class Encoder:
             self.matches.add_word(token.decode("latin-1"), i)
         self.matches.make_automaton()
         self.beside = Memo(lambda pair: self._beside(*pair))
-        self.known = Memo(self.encode_piece)
+        self.known = Memo(lambda piece: array("i", self.encode_piece(piece)).tobytes())
 
     def _fit(self, left: int, right: int) -> bool:
         """Whether the merges leave the border between two tokens alone.
@@ -146,9 +166,14 @@ class Encoder:
         """Token ids of one match of the split pattern."""
         data = piece.encode("utf-8", "surrogatepass").decode("latin-1")
         greedy = list(self.matches.iter_long(data))
-        if len(greedy) == 1:  # a piece that is a token stays one, whatever the merges say
-            return (greedy[0][1],)
         size, beside, end = self.size, self.beside, len(data)
+        left = -1
+        for _, token in greedy:  # mostly, the longest tokens may all stand side by side; a single one always may
+            if left >= 0 and beside[left, token] != token:
+                break
+            left = token
+        else:
+            return tuple([token for _, token in greedy])
         longest = {upto + 1 - size[token]: token for upto, token in greedy}
         found = [greedy[0][1]]
         at, closed = size[found[0]], set()
@@ -168,9 +193,13 @@ class Encoder:
                 at -= size[found.pop()]
         return tuple(found)
 
+    def packed(self, text: str, pattern: str = PATTERN) -> np.ndarray:
+        """Token ids of a text as 32-bit integers."""
+        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces(text, pattern))), np.int32)
+
     def encode(self, text: str, pattern: str = PATTERN) -> list[int]:
         """Token ids of a text."""
-        return list(chain.from_iterable(map(self.known.__getitem__, pieces(text, pattern))))
+        return self.packed(text, pattern).tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -192,7 +221,7 @@ def encode(text: Column, tokens: Broadcast, pattern: str = PATTERN) -> Column:
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(tokens.value)
         for batch in batches:
-            yield pd.Series([np.array(encoder.encode(t or "", pattern), np.int32) for t in batch], dtype=object)
+            yield pd.Series([encoder.packed(t or "", pattern) for t in batch], dtype=object)
 
     return F.pandas_udf(encoded, "array<int>")(text)
 
