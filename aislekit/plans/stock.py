@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from aislekit.functions.columns import day_of, round_half_away
 from aislekit.operators.cdc import scd2_apply
 from aislekit.operators.joins import latest_by
-from aislekit.session import job_dir
+from aislekit.session import job_dir, lasting_dir
 from aislekit.sources.tables import distinct_by, read_table, scan_lines
+from aislekit.streaming.publish import PartitionedTable
 
 SNAPSHOT_KEY = ["snapshot_version", "store_id", "sku", "lot"]
 
@@ -193,24 +194,50 @@ def booking_decisions(lines: DataFrame, known_skus: DataFrame, booked: DataFrame
                       F.when(reason.isNull(), F.col("_units")).otherwise(F.lit(0)).cast("bigint").alias("units"))
 
 
+LEDGER_SCHEMA = "delivery_id string, attempt int, status string, reason string, lines bigint, units bigint, run bigint"
+STOCK_SCHEMA = "store_id string, sku string, on_hand bigint"
+STOCK_PARTS = 64
+
+
+def booked_stock(spark: SparkSession, folder: str) -> tuple[PartitionedTable, PartitionedTable]:
+    """The ledger of decided delivery attempts and the stock table, both kept in ``folder``."""
+    ledger = PartitionedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, F.col("run"))
+    return ledger, PartitionedTable(spark, f"{folder}/stock", STOCK_SCHEMA, F.pmod(F.hash("store_id", "sku"), F.lit(STOCK_PARTS)))
+
+
+def book_new_deliveries(lines: DataFrame, known_skus: DataFrame, folder: str) -> DataFrame:
+    """Decides the delivery attempts that the ledger in ``folder`` lacks, adds what they bring to stock, and returns
+    the ledger.
+
+    The stock of a run is written before its ledger entries.  A run that fails in between leaves no trace: the next
+    one takes the same number, starts from the stock before it and writes over the unfinished part.  Only one run may
+    book at a time.
+    """
+    spark = lines.sparkSession
+    ledger, stock = booked_stock(spark, folder)
+    run, decided = ledger.next_batch(), ledger.read()
+    new = lines.join(decided, ["delivery_id", "attempt"], "left_anti")
+    path = job_dir(spark, "delivery_decisions")  # both tables must follow from the same decisions
+    booking_decisions(new, known_skus, decided.where("status = 'booked'")).withColumn("run", F.lit(run)).write.parquet(path)
+    decisions = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    added = new.join(decisions.where("status = 'booked'").select("delivery_id", "attempt"), ["delivery_id", "attempt"]).groupBy(
+        "store_id", "sku").agg(F.sum("qty").cast("bigint").alias("on_hand"))
+    stock.replace(run, added, lambda stored, more: stored.unionByName(more).groupBy("store_id", "sku").agg(
+        F.sum("on_hand").alias("on_hand")))
+    ledger.replace(run, decisions, lambda stored, more: more)
+    return ledger.read()
+
+
 def book_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Book goods receipts all-or-nothing per delivery attempt and add booked units to stock.
 
-    The job keeps a ledger of booked deliveries beside the stock table;
-    running it again over the same receipts books nothing twice.
+    The ledger and the stock table last from run to run: attempts decided earlier keep their decision and are not
+    booked again, new ones are added.
     """
     lines = distinct_by(read_table(spark, root, "receipt_lines"), ["delivery_id", "attempt", "line_no"])
-    skus = read_table(spark, root, "products").select("sku")
-    base = job_dir(spark, "deliveries")
-    decisions = booking_decisions(lines, skus, None)
-    decisions.write.mode("overwrite").parquet(f"{base}/decisions")
-    decided = spark.read.parquet(f"{base}/decisions")
-    booked = decided.where(F.col("status") == "booked").select("delivery_id", "attempt")
-    booked.write.mode("overwrite").parquet(f"{base}/ledger")
-    added = lines.join(booked, ["delivery_id", "attempt"]).groupBy("store_id", "sku").agg(
-        F.sum("qty").cast("bigint").alias("on_hand"))
-    added.write.mode("overwrite").parquet(f"{base}/stock")
-    return decided
+    decided = book_new_deliveries(lines, read_table(spark, root, "products").select("sku"), lasting_dir(spark, "deliveries", root))
+    asked = read_table(spark, root, "receipt_lines").select("delivery_id", "attempt").distinct()
+    return decided.drop("run").join(asked, ["delivery_id", "attempt"], "left_semi")
 
 
 BOOK_DELIVERIES_SQL = """

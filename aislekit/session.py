@@ -10,6 +10,7 @@ create a private scratch folder and register it as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -69,3 +70,14 @@ def storage_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the storage root."""
     return f"{storage_root(spark)}/aislekit/{job}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a table that ``job`` keeps from run to run for the tables below ``source``.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, so later sessions find it again; without that setting
+    it lasts as long as the session.
+    """
+    own = storage_root(spark)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or own
+    return f"{root.rstrip('/')}/aislekit-tables/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

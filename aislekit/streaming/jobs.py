@@ -1,25 +1,23 @@
 """Structured Streaming jobs over arrival-ordered files, with checkpoints and versioned publishing.
 
 Every job reads a folder of Parquet files as a stream (files are taken in
-arrival order), keeps its exact state in the checkpoint (de-duplication,
-aggregates, per-key state) and publishes each micro-batch through a
-``SnapshotTable``.  Stopping and restarting with the same checkpoint resumes
+arrival order), keeps what it must remember in the checkpoint (line ids seen,
+running totals) and publishes each micro-batch through a
+``PartitionedTable``.  Stopping and restarting with the same checkpoint resumes
 without loss or double counting.  ``trigger(availableNow=True)`` drains what
 has arrived and stops, which suits scheduled runs.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from aislekit.operators.cdc import replace_by_keys
 from aislekit.operators.joins import join_null_safe
-from aislekit.streaming.publish import SnapshotTable, keyed_upsert
+from aislekit.streaming.publish import PartitionedTable, month_of
 
 STORE_DAY_SCHEMA = "store_id string, scan_day date, lines bigint, units bigint, amount_cents bigint"
 
@@ -46,122 +44,82 @@ def store_sales_stream(spark: SparkSession, source: str, schema, out: str, check
     agg = lines.groupBy("store_id", F.to_date("scanned_at").alias("scan_day")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("qty").cast("bigint").alias("units"),
         F.sum("amount_cents").alias("amount_cents"))
-    table = SnapshotTable(spark, out, STORE_DAY_SCHEMA)
-    _run(agg.writeStream.outputMode("update").foreachBatch(keyed_upsert(table, ["store_id", "scan_day"])), checkpoint)
+    table = PartitionedTable(spark, out, STORE_DAY_SCHEMA, month_of("scan_day"))
+    publish = table.publisher(lambda stored, new: replace_by_keys(stored, new, ["store_id", "scan_day"]))
+    _run(agg.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     return table.read()
 
 
-TRIP_GAP_US = 45 * 60 * 1_000_000
-TRIP_SCHEMA = "customer_id string, trip_no int, first_scan timestamp_ntz, last_scan timestamp_ntz, scans bigint"
-_TRIP_STATE = T.StructType([T.StructField("trips", T.StringType())])
-_TRIP_OUT = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("trip_no", T.IntegerType()),
-                          T.StructField("first_scan", T.TimestampNTZType()), T.StructField("last_scan", T.TimestampNTZType()),
-                          T.StructField("scans", T.LongType())])
+TRIP_GAP = "INTERVAL 45 MINUTES"
+DAY_TRIPS_SCHEMA = "customer_id string, day date, first_scan timestamp_ntz, last_scan timestamp_ntz, scans bigint"
 
 
-def merge_trips(trips, times, gap_us: int = TRIP_GAP_US):
-    """Merge new scan times (microseconds) into a customer's trips ``[(first, last, scans)]``.
+def join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Joins the spans (first_scan, last_scan, scans) of a key that lie no more than 45 minutes apart.
 
-    Trips are maximal (gaps above ``gap_us`` between them), so adding points
-    can only extend or join trips; a gap of exactly ``gap_us`` stays inside.
+    The joined spans of a key are numbered from 1 by time, as ``trip_no``.
     """
-    spans = sorted([tuple(t) for t in trips] + [(t, t, 1) for t in times])
-    out = []
-    for first, last, n in spans:
-        if out and first - out[-1][1] <= gap_us:
-            f0, l0, n0 = out[-1]
-            out[-1] = (f0, max(l0, last), n0 + n)
-        else:
-            out.append((first, last, n))
-    return out
-
-
-def _trip_update(key, batches, state):
-    trips = json.loads(state.get[0]) if state.exists else []
-    times = []
-    for pdf in batches:
-        times.extend(int(v) for v in pdf["t_us"].tolist())
-    trips = merge_trips(trips, times)
-    state.update((json.dumps(trips),))
-    rows = [(key[0], i + 1, pd.Timestamp(f, unit="us"), pd.Timestamp(last, unit="us"), n)
-            for i, (f, last, n) in enumerate(trips)]
-    yield pd.DataFrame(rows, columns=["customer_id", "trip_no", "first_scan", "last_scan", "scans"])
+    by_time = Window.partitionBy(*keys).orderBy("first_scan", "last_scan")
+    reached = F.max("last_scan").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = reached.isNull() | (F.col("first_scan") > reached + F.expr(TRIP_GAP))
+    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = spans.withColumn("_starts", F.when(starts, 1).otherwise(0)).withColumn(
+        "trip_no", F.sum("_starts").over(upto).cast("int"))
+    return numbered.groupBy(*keys, "trip_no").agg(
+        F.min("first_scan").alias("first_scan"), F.max("last_scan").alias("last_scan"), F.sum("scans").alias("scans"))
 
 
 def trip_sessions_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
                          max_files: int | None = None) -> DataFrame:
     """Shopping trips per loyalty card over a scan-line stream; late lines can merge earlier trips.
 
-    Per-customer trip lists live in ``applyInPandasWithState`` state, so each
-    micro-batch touches only the customers it contains and republishes their trips.
+    What is stored are the trips within each card and day, so a card with very many scans is spread over its days and
+    a late line rewrites its own month only.  Trips that go on past midnight are joined when the table is read.
     """
     lines = _source(spark, source, schema, max_files).where(F.col("customer_id").isNotNull()).dropDuplicates(["line_id"])
-    pts = lines.select("customer_id", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', scanned_at)").alias("t_us"))
-    trips = pts.groupBy("customer_id").applyInPandasWithState(
-        _trip_update, _TRIP_OUT, _TRIP_STATE, "update", GroupStateTimeout.NoTimeout)
-    table = SnapshotTable(spark, out, TRIP_SCHEMA)
-    _run(trips.writeStream.outputMode("update").foreachBatch(keyed_upsert(table, ["customer_id"])), checkpoint)
-    return table.read()
+    scans = lines.select("customer_id", F.to_date("scanned_at").alias("day"), F.col("scanned_at").alias("first_scan"),
+                         F.col("scanned_at").alias("last_scan"), F.lit(1).cast("bigint").alias("scans"))
+    table = PartitionedTable(spark, out, DAY_TRIPS_SCHEMA, month_of("day"))
+    publish = table.publisher(lambda stored, new: join_spans(stored.unionByName(new), ["customer_id", "day"]).drop("trip_no"))
+    _run(scans.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
+    return join_spans(table.read(), ["customer_id"])
 
 
-PRICE_FILE_SCHEMA = "store_id string, feed_id string, sku string, file_version int, price_cents bigint"
-_FILE_STATE = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("rows", T.StringType())])
-_FILE_OUT = T.StructType([T.StructField("store_id", T.StringType()), T.StructField("feed_id", T.StringType()),
-                          T.StructField("sku", T.StringType()), T.StructField("file_version", T.IntegerType()),
-                          T.StructField("price_cents", T.LongType())])
+PRICE_FILE_SCHEMA = ("store_id string, feed_id string, sku string, file_version int, price_cents bigint, "
+                     "feed_batch bigint, entry_id bigint")
+PRICE_FILE_PARTS = 64
 
 
-def apply_price_file(version, rows, batch: pd.DataFrame):
-    """Fold a file's new statements into its state ``(version, {sku: [feed_batch, entry_id, price]})``.
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """Of each file (store_id, feed_id) only its highest version, and there the latest statement of each sku.
 
-    A higher version replaces the file's rows; an equal version adds to them
-    (latest statement per sku by batch, then entry); a lower one is ignored.
+    Both steps are plain aggregates that start where the rows are read, so a file may have any size.
     """
-    top = int(batch["file_version"].max())
-    if version is not None and top < version:
-        return version, rows
-    if version is None or top > version:
-        version, rows = top, {}
-    for r in batch[batch["file_version"] == version].itertuples(index=False):
-        price = None if pd.isna(r.price_cents) else int(r.price_cents)
-        cand = [int(r.feed_batch), int(r.entry_id), price]
-        cur = rows.get(r.sku)
-        if cur is None or cand[:2] > cur[:2]:
-            rows[r.sku] = cand
-    return version, rows
-
-
-def _file_update(key, batches, state):
-    version, rows = (state.get[0], json.loads(state.get[1])) if state.exists else (None, {})
-    for pdf in batches:
-        version, rows = apply_price_file(version, rows, pdf)
-    state.update((version, json.dumps(rows)))
-    yield pd.DataFrame([(key[0], key[1], sku, version, v[2]) for sku, v in rows.items()],
-                       columns=["store_id", "feed_id", "sku", "file_version", "price_cents"])
+    newest = rows.groupBy("store_id", "feed_id").agg(F.max("file_version").alias("file_version"))
+    kept = join_null_safe(rows, newest, ["store_id", "feed_id", "file_version"], "left_semi")
+    said = F.struct("price_cents", "feed_batch", "entry_id")
+    return kept.groupBy("store_id", "feed_id", "sku", "file_version").agg(
+        F.max_by(said, F.struct("feed_batch", "entry_id")).alias("said")).select(
+        "store_id", "feed_id", "sku", "file_version", "said.*")
 
 
 def newest_file_wins_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
                             max_files: int | None = None) -> DataFrame:
     """Store price files where each file's newest version replaces all its earlier rows; skus missing from the
-    winning version vanish and a late older version is ignored.  State is per file (store, feed)."""
-    s = _source(spark, source, schema, max_files).where(F.col("scope") == "store").dropDuplicates(["entry_id"])
-    files = s.select("store_id", "feed_id", "sku", "file_version", "feed_batch", "entry_id", "price_cents").groupBy(
-        "store_id", "feed_id").applyInPandasWithState(_file_update, _FILE_OUT, _FILE_STATE, "update",
-                                                      GroupStateTimeout.NoTimeout)
-    table = SnapshotTable(spark, out, PRICE_FILE_SCHEMA)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read(before=batch_id)
-        touched = batch.select("store_id", "feed_id").distinct()
-        kept = join_null_safe(previous, touched, ["store_id", "feed_id"], "left_anti")
-        table.publish(batch_id, kept.unionByName(batch.select(*previous.columns)))
+    winning version vanish and a late older version is ignored.
 
-    _run(files.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    return table.read()
+    The published rows are all the state there is: a batch is folded into the partitions that hold its files.
+    """
+    columns = [field.split()[0] for field in PRICE_FILE_SCHEMA.split(", ")]
+    said = _source(spark, source, schema, max_files).where(F.col("scope") == "store").select(*columns)
+    table = PartitionedTable(spark, out, PRICE_FILE_SCHEMA, F.pmod(F.hash("store_id", "feed_id"), F.lit(PRICE_FILE_PARTS)))
+    publish = table.publisher(lambda stored, new: newest_versions(stored.unionByName(new)))
+    _run(said.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
+    return table.read().drop("feed_batch", "entry_id")
 
 
 FEATURE_DIM = 64
-FEATURE_SCHEMA = "sku string, features array<float>"
+FEATURE_SCHEMA = "sku string, features array<float>, arrival bigint"
 
 
 def hashed_text_vectors(df: DataFrame, text: str, out: str = "features", dim: int = FEATURE_DIM) -> DataFrame:
@@ -183,9 +141,16 @@ def hashed_text_vectors(df: DataFrame, text: str, out: str = "features", dim: in
 
 def incremental_features_stream(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
                                 max_files: int | None = None) -> DataFrame:
-    """Fill a hashed text vector for catalog rows as they arrive; the table grows one micro-batch at a time."""
+    """Fill a hashed text vector for catalog rows as they arrive.
+
+    Each micro-batch writes its own rows and leaves the others alone; of a row that came again, the last vector counts.
+    """
     rows = hashed_text_vectors(_source(spark, source, schema, max_files).select(
         "sku", F.concat_ws(" ", "name", "ingredients").alias("_text")), "_text").select("sku", "features")
-    table = SnapshotTable(spark, out, FEATURE_SCHEMA)
-    _run(rows.writeStream.outputMode("append").foreachBatch(keyed_upsert(table, ["sku"])), checkpoint)
-    return table.read()
+    table = PartitionedTable(spark, out, FEATURE_SCHEMA, F.col("arrival"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.replace(batch_id, batch.withColumn("arrival", F.lit(batch_id)), lambda stored, new: new)
+
+    _run(rows.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
+    return table.read().groupBy("sku").agg(F.max_by("features", "arrival").alias("features"))

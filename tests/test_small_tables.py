@@ -10,7 +10,7 @@ from aislekit.functions.jsonish import compact, flatten_arrays, parse_json, stri
 from aislekit.functions.network import parse_ip
 from aislekit.operators.aggregates import key_drivers
 from aislekit.plans import catalog, forecasting, orders, pricing, quality, store_ops, text_jobs
-from aislekit.streaming.publish import SnapshotTable
+from aislekit.streaming.publish import PartitionedTable
 
 
 @pytest.fixture
@@ -91,9 +91,9 @@ def test_json_of_any_depth():
 
 
 def test_an_unreadable_commit_log_is_an_error(spark, tmp_path):
-    table = SnapshotTable(spark, f"{tmp_path}/t", "k bigint")
+    table = PartitionedTable(spark, f"{tmp_path}/t", "k bigint", F.col("k"))
     assert table.read().count() == 0
-    table.publish(1, spark.range(3).toDF("k"))
+    table.replace(1, spark.range(3).toDF("k"), lambda stored, new: new)
     assert table.read().count() == 3
     (tmp_path / "t/_commits/part-broken.parquet").write_bytes(b"made-up text that is no parquet file")
     with pytest.raises(Exception):
