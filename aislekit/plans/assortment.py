@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislekit.operators.graph import linked_groups
 from aislekit.operators.joins import nearest_by_band
 from aislekit.session import job_dir
-from aislekit.sources.tables import read_table
+from aislekit.sources.tables import read_table, scan_lines
 
 CATEGORY_GAP = 1000
 ORGANIC_GAP = 50
@@ -78,3 +79,35 @@ p AS (SELECT a.sku AS if_sku, b.sku AS then_sku, count(*) AS t FROM i a JOIN i b
 SELECT if_sku, then_sku, t AS baskets_together, t / n.n AS support, t / a.k AS confidence, (t / a.k) / (b.k / n.n) AS lift
 FROM p JOIN c a ON a.sku = if_sku JOIN c b ON b.sku = then_sku CROSS JOIN n WHERE t * 1000 >= n.n
 """
+
+
+def catalog_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Items probably entered more than once, by barcode or by brand, name and size, and the best seller to keep."""
+    def plain(name: str):
+        """One space for each run of white space, none outside; NULL where nothing is left."""
+        return F.nullif(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " ")), F.lit(""))
+
+    products = read_table(spark, root, "products")
+    barcode = F.nullif(F.regexp_replace("barcode", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""), F.lit(""))
+    named = [F.lower(plain(c)) for c in ("brand", "name", "size_text")]
+    links = F.array(F.array(barcode), F.array(*named))
+    members = products.select(F.col("sku").alias("node"), F.explode(links).alias("link")).where(~F.exists("link", lambda part: part.isNull()))
+    groups = linked_groups(members).withColumnRenamed("node", "sku")
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("items")).where("items > 1")
+    sales = scan_lines(spark, root, ["sku", "amount_cents"]).groupBy("sku").agg(F.sum("amount_cents").alias("sales_cents"))
+    rows = groups.join(sizes, "group_id").join(sales, "sku", "left").fillna(0, ["sales_cents"])
+    best = rows.groupBy("group_id").agg(F.min_by("sku", F.struct(-F.col("sales_cents"), "sku")).alias("best"))
+    return rows.join(best, "group_id").select("sku", "group_id", "items", "sales_cents", (F.col("sku") == F.col("best")).alias("keep"))
+
+
+CATALOG_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE n AS (SELECT sku, nullif(trim(barcode), '') AS b, nullif(lower(trim(regexp_replace(brand, '\s+', ' ', 'g'))), '') AS br,
+    nullif(lower(trim(regexp_replace(name, '\s+', ' ', 'g'))), '') AS nm, nullif(lower(trim(regexp_replace(size_text, '\s+', ' ', 'g'))), '') AS sz FROM products),
+e AS (SELECT x.sku AS a, y.sku AS z FROM n x JOIN n y ON x.b = y.b
+      UNION SELECT x.sku, y.sku FROM n x JOIN n y ON x.br = y.br AND x.nm = y.nm AND x.sz = y.sz),
+r AS (SELECT a, z FROM e UNION SELECT r.a, e.z FROM r JOIN e ON r.z = e.a),
+g AS (SELECT a AS sku, min(z) AS group_id, count(DISTINCT z) AS items FROM r GROUP BY ALL HAVING count(DISTINCT z) > 1),
+s AS (SELECT sku, sum(amount_cents) AS cents FROM (SELECT DISTINCT ON (line_id) * FROM scan_lines) GROUP BY ALL)
+SELECT sku, group_id, items, CAST(coalesce(cents, 0) AS BIGINT) AS sales_cents,
+  row_number() OVER (PARTITION BY group_id ORDER BY coalesce(cents, 0) DESC, sku) = 1 AS keep FROM g LEFT JOIN s USING (sku)
+"""
