@@ -32,11 +32,14 @@ SENTENCE = 48  # a sentence without an end is cut after so many characters
 
 
 def _letter(i: int) -> int:
-    """1 to 26 for a letter with or without accents, 27 to 30 for other letters, 31 for white space, 0 for the rest."""
+    """1 to 26 for a letter with or without accents, 31 for white space, 0 for what is neither.
+
+    The letters of other scripts are dealt over 1 to 30 in their own order, which keeps nearly all of a script apart.
+    """
     if chr(i).isspace():
         return 31
     base = unicodedata.normalize("NFKD", chr(i))[0].lower()
-    return ord(base) - 96 if "a" <= base <= "z" else 27 + i % 4 if chr(i).isalpha() else 0
+    return ord(base) - 96 if "a" <= base <= "z" else 1 + ord(base) % 30 if chr(i).isalpha() else 0
 
 
 _LETTERS = np.array([_letter(i) if not 0xD800 <= i < 0xE000 else 0 for i in range(1 << 16)], np.int32)
@@ -59,13 +62,18 @@ def _subsequences(letters: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def sentence_starts(chars: np.ndarray) -> np.ndarray:
-    """Where sentences start: after a line end, after a stop and white space, and every SENTENCE characters."""
+    """Where sentences start: after a line end, and after a stop and white space.
+
+    Every SENTENCE characters a long one is cut, counted from its own start, so its verdict doesn't depend on where in
+    the text it stands.  The space put before a text is a piece of its own for the same reason.
+    """
     start = np.zeros(len(chars), bool)
-    start[::SENTENCE] = True
+    start[:2] = True
     start[1:] |= chars[:-1] == 10
     stop = (chars[:-2] == 46) | (chars[:-2] == 33) | (chars[:-2] == 63)
     start[2:] |= stop & (chars[1:-1] == 32)
-    return np.flatnonzero(start)
+    at = np.arange(len(chars))
+    return np.flatnonzero((at - np.maximum.accumulate(np.where(start, at, 0))) % SENTENCE == 0)
 
 
 @dataclass
