@@ -21,8 +21,9 @@ def with_prefixes(turns: DataFrame) -> DataFrame:
 
     Turns are taken in order of their number, those without one last; ties go by role, then text.  The hash is the
     sum of one hash a turn that covers its position, in two halves that can't overflow, beside the turn's own hash.
+    A turn logged more than once, equal in every column, counts once.
     """
-    rows = turns.select("conv_id", F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
+    rows = turns.select("conv_id", F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text").distinct()
     ranged = in_ranges(rows, "conv_id", ORDER)
     placed = running_totals(ranged, "conv_id", ORDER, {"position": F.lit(1).cast("bigint")})
     content = [F.coalesce(c, F.lit("")) for c in ("role", "text")] + [F.col(c).isNull() for c in ("role", "text")]
