@@ -18,9 +18,17 @@ WIDTH = 5
 CONTAINED = 0.8
 
 
+# scripts written without spaces between words
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+
+
 def words(text: str = "text") -> Column:
-    """Lower-case words of letters and digits; case and punctuation don't hide a copy."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    """Lower-case words of letters and digits; case and punctuation don't hide a copy.
+
+    Where a script has no spaces between words, each character is a word.
+    """
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"([{UNSPACED}])", " $1 ")
+    return F.filter(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
 
 def shingles(tokens: Column, width: int, text: bool = False) -> Column:
@@ -65,7 +73,9 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, contained:
         "doc_id", "item_id", F.size("wanted").cast("bigint").alias("n_shingles"),
         F.size(F.array_intersect("wanted", shingles(words(), width, text=True))).cast("bigint").alias("n_shared"))
     found = shared.withColumn("containment", F.col("n_shared") / F.col("n_shingles")).where(F.col("containment") >= contained)
-    return found.groupBy("doc_id", "item_id").agg(F.max("n_shingles").alias("n_shingles"), F.max("n_shared").alias("n_shared"), F.max("containment").alias("containment"))
+    # ids may repeat with other texts: the best match of a pair is reported, with its own counts
+    best = F.max(F.struct("containment", "n_shingles", "n_shared")).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.n_shingles", "best.n_shared", "best.containment")
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:

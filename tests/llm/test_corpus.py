@@ -80,6 +80,38 @@ def test_insults_with_gaps_are_found():
     assert toxicity.fit(["x"], np.array([False])).score("anything") < 0.5
 
 
+def test_a_verdict_does_not_depend_on_the_place_of_a_sentence():
+    rng = random.Random(5)
+    long = prose(rng, 60)
+    cut = [toxicity.sentence_starts(toxicity._characters(before + long)) for before in ("", "Ab. ", "Quite another start! ")]
+    inside = [(c[c > len(before)] - len(before)).tolist() for c, before in zip(cut, ("", "Ab. ", "Quite another start! "))]
+    assert inside[0] == inside[1] == inside[2] and len(inside[0]) > 3
+
+
+def test_insults_in_another_script_are_found():
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("бвгдклмнрст") + rng.choice("аеиоу") for _ in range(rng.randrange(2, 5)))
+    usual, insults = [word() for _ in range(400)], [word() + word() for _ in range(8)]
+    text = lambda n: " ".join(rng.choice(usual) for _ in range(n))
+    bad = lambda: f"{text(15)} {rng.choice(insults)} {text(15)}"
+    model = toxicity.fit([text(40) for _ in range(400)] + [bad() for _ in range(150)], np.arange(550) >= 400)
+    assert np.mean([model.score(bad()) > 0.5 for _ in range(100)]) > 0.75
+    assert np.mean([model.score(text(31)) > 0.5 for _ in range(100)]) < 0.1
+
+
+def test_items_without_spaces_are_found(spark):
+    item = "天地玄黄宇宙洪荒日月盈昃辰宿列张"
+    docs = spark.createDataFrame([(1, f"前言很短{item}后面还有别的字"), (2, "寒来暑往秋收冬藏闰余成岁律吕调阳"), (3, None)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, item), (7, "one two three four five six seven")], "item_id bigint, text string")
+    assert [tuple(r) for r in contamination.find_items(docs, items).collect()] == [(1, 7, 12, 12, 1.0)]
+
+
+def test_turns_logged_twice_count_once(spark):
+    turns = [(1, 1, "user", "hi"), (1, 2, "bot", "yes"), (1, 2, "bot", "yes"), (1, 3, "user", "bye"), (2, 1, "user", "hi"), (2, 1, "user", "hi"), (2, 2, "bot", "yes")]
+    got = chat_snapshots.format_conversations(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert [(r.conv_id, r.n_turns) for r in got] == [(1, 3)] and got[0].text.count("yes") == 1
+
+
 def test_base_spans_follow_the_patterns():
     patterns = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
 
