@@ -14,9 +14,12 @@ def trigram_text(c: Column) -> Column:
 
 def trigrams(c: Column) -> Column:
     """All 3-character substrings of ``trigram_text(c)`` (with repeats), as an array."""
-    t = trigram_text(c)
-    cut = F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - 2, F.lit(1))), lambda i: t.substr(i, F.lit(3)))
-    return F.when(F.length(t) >= 3, cut).otherwise(F.array().cast("array<string>"))
+    def cut(t: Column) -> Column:
+        return F.when(F.length(t) >= 3, F.transform(F.sequence(F.lit(1), F.length(t) - 2), lambda i: t.substr(i, F.lit(3)))).otherwise(
+            F.array().cast("array<string>"))
+
+    # as the item of an array, the text is normalised once and not again for each of its trigrams
+    return F.flatten(F.transform(F.array(trigram_text(c)), cut))
 
 
 def words(c: Column, pattern: str) -> Column:

@@ -2,11 +2,16 @@
 
 import datetime as dt
 import json
+import math
+import random
+import re
+from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from aislekit.operators import neighbours
+from aislekit.operators import neighbours, search
 from aislekit.operators.metrics import label_metrics
 from aislekit.plans import assortment, orders, routing, stock, vectors
 from aislekit.sources.csv_exports import read_csv_export, write_csv_export
@@ -148,3 +153,32 @@ def test_csv_keeps_every_text(spark, tmp_path):
     form = "n int, t string, d date"
     write_csv_export(spark.createDataFrame(rows, form), f"{tmp_path}/csv", rows_per_file=3)
     assert sorted(map(tuple, read_csv_export(spark, f"{tmp_path}/csv", form).collect())) == rows
+
+
+def test_till_texts_that_differ_in_their_price_share_one_search(spark):
+    texts = spark.createDataFrame([("MILK 1.20",), ("milk 13.99",), ("MILKS 1.20",)], "line string")
+    terms = spark.createDataFrame([(t,) for t in (" mi", "mil", "ilk", "lk ", " bu")], "term string")
+    got = {r.line: (r.q2, r.sought) for r in search.known_trigrams(texts, "line", "line", terms).collect()}
+    assert got == {"MILK 1.20": (9, " miilklk mil"), "milk 13.99": (10, " miilklk mil"), "MILKS 1.20": (10, " miilkmil")}
+
+
+def test_till_text_matches_equal_brute_force(spark):
+    rng = random.Random(5)
+    words = ["rye", "bread", "milk", "oat", "rye-rye", "MILK", "aaaa", "a", "ham"]
+    docs = [(f"s{i:03d}", " ".join(rng.choices(words, k=rng.randint(1, 3)))) for i in range(60)] + [("s900", "!!")]
+    lines = {f"{' '.join(rng.choices(words, k=rng.randint(1, 3)))} {rng.randint(1, 9)}.{rng.randint(10, 99)}" for _ in range(150)}
+
+    def counts(text):
+        text = f" {re.sub('[^a-z0-9]+', ' ', text.lower()).strip()} "
+        return Counter(text[i:i + 3] for i in range(len(text) - 2))
+
+    vectors = {sku: counts(name) for sku, name in docs}
+    found = search.trigram_cosine_best(spark.createDataFrame([(t,) for t in lines], "line string"), "line", "line", spark.createDataFrame(docs, "sku string, name string"), "sku", "name")
+    got = {r.line: r for r in found.collect()}
+    for line in lines:
+        q = counts(line)
+        dots = {sku: sum(n * d[t] for t, n in q.items()) for sku, d in vectors.items()}
+        ranked = sorted((-Fraction(dot * dot, sum(m * m for m in vectors[sku].values())), sku) for sku, dot in dots.items() if dot)[:2]
+        scores = [math.sqrt(-share / sum(n * n for n in q.values())) for share, _ in ranked]
+        assert (got[line].best, got[line].matched) == (ranked[0][1], len(ranked))
+        assert [got[line].score, got[line].second] == pytest.approx(scores)
