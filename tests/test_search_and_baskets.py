@@ -41,6 +41,17 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, block):
     assert sorted((r.id, r.match, r.rank, r.similarity + 0.0) for r in got) == sorted(brute_neighbours(rows, 5))
 
 
+def test_only_matches_over_the_floor_are_ranked():
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((700, 8))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    keys, floor = np.arange(700), neighbours.kth_best(x, 5) - 1e-5
+    got = [np.concatenate(part) for part in zip(*neighbours.top_matches(x, keys, floor, x, keys, 50))]
+    # 50 are asked for, but no more than the 5 nearest, and near ties of the fifth, reach the floor
+    assert 3500 <= len(got[0]) < 3600 and set(zip(got[0].tolist(), got[1].tolist())) >= {
+        (i, int(j)) for i in range(700) for j in np.argsort(-np.delete(x @ x[i], i))[:5] + (np.argsort(-np.delete(x @ x[i], i))[:5] >= i)}
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_reranked_vectors_equal_brute_force(spark, data_dir, which):
     rows = {r["vec_id"]: r for r in ref.table(f"{data_dir}/{which}", "embeddings") if r["embedding"] is not None}
