@@ -10,8 +10,9 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from aislekit.operators import neighbours, search
+from aislekit.operators import joins, neighbours, search
 from aislekit.operators.metrics import label_metrics
 from aislekit.plans import assortment, orders, routing, stock, vectors
 from aislekit.sources.csv_exports import read_csv_export, write_csv_export
@@ -193,3 +194,18 @@ def test_till_text_matches_equal_brute_force(spark):
         scores = [math.sqrt(-share / sum(n * n for n in q.values())) for share, _ in ranked]
         assert (got[line].best, got[line].matched) == (ranked[0][1], len(ranked))
         assert [got[line].score, got[line].second] == pytest.approx(scores)
+
+
+def test_alike_items_meet_others_once(spark):
+    items = spark.createDataFrame([(f"s{i:03d}", "c", 100) for i in range(400)] + [("t", "c", 130)], "sku string, category string, price bigint")
+    pairs = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(gap):
+        pairs.add(1)
+        return gap
+
+    found = joins.nearest_by_band(items, "sku", "price", "category", lambda q, t: counted(F.abs(F.col(f"{q}price") - F.col(f"{t}price"))), 2, 1000)
+    got = {(r.sku, r.rank): (r.sub_sku, r.distance) for r in found.collect()}
+    assert len(got) == 802 and got["s000", 1] == ("s001", 0) and got["s001", 2] == ("s002", 0) and got["s300", 2] == ("s001", 0) and got["t", 1] == ("s000", 30)
+    assert pairs.value < 100  # of 160,400 pairs of items
