@@ -165,10 +165,15 @@ def nightly_sales_mart(spark: SparkSession, root: str) -> DataFrame:
     partition overwrite, so the job never overwrites a path it is reading.
     Running the night again produces the same mart.
     """
-    raw = read_scan_export(spark, root).dropDuplicates(["line_id"]).withColumn("reason", quarantine_reason())
+    raw = read_scan_export(spark, root).withColumn("reason", quarantine_reason())
     base = job_dir(spark, "sales_mart")
-    raw.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
-    good = raw.where(F.col("reason").isNull()).withColumn("scan_day", day_of("scanned_at"))
+    # copies are identical, so each table drops only its own
+    raw.where(F.col("reason").isNotNull()).dropDuplicates(["line_id"]).write.mode("overwrite").parquet(f"{base}/quarantine")
+    # every step below reads these lines, so they are cut to what the mart needs and freed of copies once
+    raw.where(F.col("reason").isNull()).select(
+        "line_id", "store_id", day_of("scanned_at").alias("scan_day"), "sku", "qty", "amount_cents", "discount_cents", "loaded_at",
+    ).dropDuplicates(["line_id"]).drop("line_id").write.mode("overwrite").parquet(f"{base}/lines")
+    good = spark.read.parquet(f"{base}/lines")
     cutoff = F.lit(MART_CUTOFF).cast("timestamp_ntz")
     mart = f"{base}/mart"
     _mart(good.where(F.col("loaded_at") < cutoff)).hint("rebalance", "scan_day").write.mode("overwrite").partitionBy(

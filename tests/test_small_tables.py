@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislekit.functions.jsonish import compact, flatten_arrays, parse_json, strip_nulls
 from aislekit.functions.network import parse_ip
 from aislekit.operators.aggregates import key_drivers
-from aislekit.plans import catalog, forecasting, orders, pricing, quality, store_ops, text_jobs
+from aislekit.plans import catalog, forecasting, ingest, orders, pricing, quality, store_ops, text_jobs
 from aislekit.streaming.publish import PartitionedTable
 
 
@@ -75,6 +75,17 @@ def test_till_lines_without_a_letter_match_nothing(spark, tables):
     assert got == {"MILK": ("B", 1.0, 1.0), "***": ("A", 0.0, 0.0)}
 
 
+def test_the_sales_mart_keeps_narrow_lines_without_copies(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "job_dir", lambda spark, job: f"{tmp_path}/{job}")
+    line = dict(store_id="s", sku="A", amount_cents=5, discount_cents=0, till_text="t", scanned_at=dt.datetime(2026, 12, 2), loaded_at=dt.datetime(2026, 12, 3))
+    early = dict(line, line_id=9, qty=1, loaded_at=dt.datetime(2026, 11, 30))
+    root = tables("scan_lines", [early, *(dict(line, line_id=i, qty=q) for i, q in enumerate((-1, 0, None, 4)))] * 3)
+    assert [(r.lines, r.units, r.returns, r.amount_cents) for r in ingest.nightly_sales_mart(spark, root).collect()] == [(3, 4, 1, 15)]
+    lines = spark.read.parquet(f"{tmp_path}/sales_mart/lines")
+    assert lines.count() == 3 and "till_text" not in lines.columns
+    assert sorted(r.reason for r in spark.read.parquet(f"{tmp_path}/sales_mart/quarantine").collect()) == ["null_qty", "zero_qty"]
+
+
 def test_payloads_must_parse_to_their_end(spark, tables):
     texts = ['{"tender":"cash"}', '{"tender":"cash"} x', '{"tender":"cash"},{}', "[1]", "null", None, '{"tender":']
     root = tables("scan_lines", [dict(line_id=i, store_id="s", lane="L", amount_cents=1, payload=t) for i, t in enumerate(texts)])
