@@ -1,15 +1,15 @@
 """Sanitising personal data and the terms that give it away.
 
-Patterns find e-mail addresses, IP addresses, card and phone numbers.  A term next to one of them can be as telling
+Patterns find e-mail addresses, IP addresses, card and phone numbers.  A term of the same text can be as telling
 as the number itself: how telling is estimated from the corpus, as the pointwise mutual information of the term and
 the value in relation to the information that the value carries.  At 1, the term is only ever seen with that value.
-Terms over one threshold are generalised, terms over a higher one removed.
+Terms over one threshold are generalised, terms over a higher one removed, wherever they stand in a text with that value.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import regex
@@ -22,7 +22,7 @@ from aislekit.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term", "removed")
 BASE = KINDS[:4]
-SPANS_TO_BROADCAST = 500_000  # of 20 bytes each
+TERMS_TO_BROADCAST = 500_000
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 # a match can only start at the first digit of a run, so later digits need not be tried
@@ -30,9 +30,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[^0-9]")
-TERM = r"\p{L}{3,}"
+TERM = r"\p{L}+"
 _TERM = regex.compile(TERM)
-FOUND = "spans array<struct<start:int,kind:int,end:int>>, near array<struct<value:bigint,term:string,start:int,end:int>>"
+SPANS = "array<struct<start:int,kind:int,end:int>>"
+FOUND = f"spans {SPANS}, held array<bigint>"
+
+
+def text_key() -> Column:
+    """Stands for a text, so that copies count once."""
+    return F.xxhash64("text", F.length("text"))
 
 
 def _luhn(digits: str) -> bool:
@@ -67,73 +73,85 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _near(text: str, spans: list[tuple[int, int, int]], reach: int = 80, words: int = 6) -> list[tuple[int, str, int, int]]:
-    """Terms beside each value: (hash of the value, term, start, end)."""
-    found = []
-    for start, _, end in spans:
-        value = xxhash.xxh64_intdigest(text[start:end].lower()) >> 1
-        left = max(0, start - reach)
-        before = [(m[0].lower(), left + m.start(), left + m.end()) for m in _TERM.finditer(text[left:start])][-words:]
-        after = [(m[0].lower(), end + m.start(), end + m.end()) for m in _TERM.finditer(text[end:end + reach])][:words]
-        found += [(value, w, a, b) for w, a, b in before + after if not any(s < b and a < e for s, _, e in spans)]
+def term_spans(text: str, personal: list[tuple[int, int, int]], kinds: dict[str, int]) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of every place of the terms in ``kinds``, except inside personal values."""
+    mails = [(a, b) for a, kind, b in personal if BASE[kind] == "email"]  # the only values with letters
+    found, at = [], 0
+    for m in _TERM.finditer(text) if kinds else ():
+        while at < len(mails) and mails[at][1] <= m.start():
+            at += 1
+        kind = kinds.get(m[0].lower())
+        if kind is not None and (at == len(mails) or m.end() <= mails[at][0]):
+            found.append((m.start(), kind, m.end()))
     return found
 
 
 def find_personal(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``found``: the personal spans of a text and the terms beside them."""
+    """Adds ``found``: the personal spans of a text and a hash of each different value in them."""
 
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             spans = [personal_spans(t or "") for t in batch]
-            near = [_near(t, s) if s else [] for t, s in zip(batch, spans)]
             yield pd.DataFrame({
                 "spans": [[{"start": a, "kind": k, "end": b} for a, k, b in s] for s in spans],
-                "near": [[dict(zip(("value", "term", "start", "end"), x)) for x in n] for n in near],
+                "held": [sorted({xxhash.xxh64_intdigest(t[a:b].lower()) >> 1 for a, _, b in s}) for t, s in zip(batch, spans)],
             })
 
     return docs.withColumn("found", F.pandas_udf(search, FOUND)(F.col(text)))
 
 
-def telling_terms(found: DataFrame, docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, texts: int = 3) -> DataFrame:
-    """(value, term, kind) for terms that disclose a value; kind is the place of ``term`` or ``removed`` in KINDS.
+def terms_of(text: str) -> Column:
+    """The different terms of a text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
 
-    ``found`` has (id, near), ``docs`` has (id, text); an id stands for a text, so copies count once.  Probabilities
+def telling_terms(held: DataFrame, docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, texts: int = 3) -> DataFrame:
+    """(id, term, kind) for terms that disclose a value of a text; kind is the place of ``term`` or ``removed`` in KINDS.
+
+    ``held`` has (id, value), ``docs`` has (id, text); an id stands for a text, so copies count once.  Probabilities
     are shares of all different texts.  A pair must occur in at least ``texts`` different texts, since a word
-    seen once beside a number says nothing of the corpus.
+    seen once with a number says nothing of the corpus.
     """
-    near = found.select("id", F.explode("near").alias("n")).select("id", "n.value", "n.term")
-    total = found.select("id").distinct().count()
+    total = docs.select("id").distinct().count()
 
-    def share(with_term: str) -> Column:
+    def share(with_term: Column) -> Column:
         """Mutual information of term and value in relation to the information of the value."""
         information = -F.log(F.col("with_value") / total)
         mutual = F.log(F.col("both") * total / (F.col("with_value") * F.greatest(with_term, "both")))
         return F.when(information > 0, mutual / information).otherwise(0.0)
 
-    pairs = near.groupBy("value", "term").agg(F.countDistinct("id").alias("both")).where(F.col("both") >= texts)
-    values = near.groupBy("value").agg(F.countDistinct("id").alias("with_value"))
-    # a term is in at least as many texts as hold it beside any value: that alone rules out common words
-    beside = near.groupBy("term").agg(F.countDistinct("id").alias("beside"))
-    open_pairs = sized(pairs.join(values, "value").join(beside, "term").where(share("beside") >= generalise))
-    held = docs.select("id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    terms = held.join(sized(open_pairs.select("term").distinct()), "term").groupBy("term").agg(F.countDistinct("id").alias("with_term"))
-    rated = terms.join(open_pairs, "term").withColumn("share", share("with_term")).where(F.col("share") >= generalise)
-    return rated.select("value", "term", F.when(F.col("share") >= remove, 5).otherwise(4).alias("kind"))
-
-
-def disclosing_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(row columns without text, key, spans) for every document, and (key, extra) for texts with telling terms.
-
-    ``key`` stands for the text itself, so copies share their spans and rows need no unique id.
+    # values of the same texts have the same terms, so a list of values that is repeated counts as one value
+    pairs = held.distinct()
+    values = pairs.groupBy("value").agg(F.count("*").alias("with_value"), F.bit_xor(F.xxhash64("id")).alias("texts")).where(F.col("with_value") >= texts)
+    groups = sized(pairs.join(values, "value").select("id", "with_value", "texts").distinct())
+    together = docs.join(groups, "id").select("id", "with_value", "texts", F.explode(terms_of("text")).alias("term"))
+    both = sized(together.groupBy("with_value", "texts", "term").agg(F.countDistinct("id").alias("both")).where(F.col("both") >= texts))
+    # a term is in at least as many texts as a part of them holds: that alone rules out common words before all are counted
+    part = docs.where(F.pmod("id", F.lit(32)) == 0).select("id", F.explode(terms_of("text")).alias("term"))
+    least = part.join(sized(both.select("term").distinct()), "term").groupBy("term").agg(F.countDistinct("id").alias("least"))
+    open_pairs = sized(both.join(least, "term", "left").where(share(F.coalesce("least", F.lit(0))) >= generalise))
+    everywhere = docs.select("id", F.explode(terms_of("text")).alias("term")).join(sized(open_pairs.select("term").distinct()), "term")
+    terms = everywhere.groupBy("term").agg(F.countDistinct("id").alias("with_term"))
+    rated = terms.join(open_pairs, "term").withColumn("share", share(F.col("with_term"))).where(F.col("share") >= generalise)
+    kinds = rated.select("with_value", "texts", "term", F.when(F.col("share") >= remove, 5).otherwise(4).alias("kind"))
+    return groups.join(kinds, ["with_value", "texts"]).groupBy("id", "term").agg(F.max("kind").alias("kind"))
+
+
+def disclosing_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, key, spans) for every document, and (key, terms) for texts with telling terms.
+
+    ``key`` stands for the text itself, so copies share their terms and rows need no unique id.
     """
     storage_root(docs.sparkSession)
-    keyed = docs.select("doc_id", "text", F.xxhash64("text", F.length("text")).alias("key"))
-    found = find_personal(keyed).select("doc_id", "key", "found.spans", "found.near").checkpoint()
-    telling = telling_terms(found.select(F.col("key").alias("id"), "near"), keyed.select(F.col("key").alias("id"), "text"))
-    near = found.where(F.size("near") > 0).select("key", F.explode("near").alias("n")).select("key", "n.*")
-    spans = near.join(telling, ["value", "term"]).select("key", F.struct("start", "kind", "end").alias("span")).distinct().checkpoint()
-    extra = spans.groupBy("key").agg(F.collect_list("span").alias("extra"))
-    return found.drop("near"), F.broadcast(extra) if spans.count() <= SPANS_TO_BROADCAST else extra
+    keyed = docs.select("doc_id", "text", text_key().alias("key"))
+    found = find_personal(keyed).select("doc_id", "key", "found.spans", "found.held").checkpoint()
+    telling = telling_terms(found.select(F.col("key").alias("id"), F.explode("held").alias("value")), keyed.select(F.col("key").alias("id"), "text")).checkpoint()
+    terms = telling.groupBy(F.col("id").alias("key")).agg(F.collect_list(F.struct("term", "kind")).alias("terms"))
+    return found.drop("held"), F.broadcast(terms) if telling.count() <= TERMS_TO_BROADCAST else terms
+
+
+def _kinds(terms: Iterable[dict] | None) -> dict[str, int]:
+    return {} if terms is None else {t["term"]: t["kind"] for t in terms}
 
 
 def redact(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
@@ -150,25 +168,31 @@ def redact(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents with personal values and the terms that disclose them taken out of ``text``."""
-    _, extra = disclosing_spans(docs)
+    _, terms = disclosing_terms(docs)
 
-    def clean(texts: pd.Series, extras: pd.Series) -> pd.Series:
-        more = ([(x["start"], x["kind"], x["end"]) for x in e] if e is not None else [] for e in extras)
-        return pd.Series([redact(t, personal_spans(t or "") + m) for t, m in zip(texts, more)], dtype=object)
+    def clean(texts: pd.Series, terms: pd.Series) -> pd.Series:
+        spans = (personal_spans(t or "") for t in texts)
+        return pd.Series([redact(t, s + term_spans(t or "", s, _kinds(k))) for t, s, k in zip(texts, spans, terms)], dtype=object)
 
-    row, key = F.struct("*"), F.xxhash64("text", F.length("text"))
-    joined = docs.select(row.alias("row"), key.alias("key")).join(extra, "key", "left")
-    text = F.pandas_udf(clean, "string")(F.col("row.text"), F.col("extra"))
+    joined = docs.select(F.struct("*").alias("row"), text_key().alias("key")).join(terms, "key", "left")
+    text = F.pandas_udf(clean, "string")(F.col("row.text"), F.col("terms"))
     return joined.withColumn("clean", text).select(*(F.col("clean").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_disclosures(spark: SparkSession, root: str) -> DataFrame:
     """Personal data and disclosing terms of every document, as counts, positions and a digest of the base spans."""
-    found, extra = disclosing_spans(read_table(spark, root, "documents"))
+    docs = read_table(spark, root, "documents")
+    found, terms = disclosing_terms(docs)
+
+    def places(texts: pd.Series, terms: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": a, "kind": k, "end": b} for a, k, b in term_spans(t, personal_spans(t), _kinds(of))] for t, of in zip(texts, terms)], dtype=object)
+
+    # only texts with telling terms are searched for them, and copies have them in the same places
+    extra = docs.select("text", text_key().alias("key")).join(terms, "key").select("key", F.pandas_udf(places, SPANS)("text", "terms").alias("extra")).dropDuplicates(["key"])
     names = F.array(*(F.lit(k) for k in KINDS))
     listed = lambda spans: F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{BASE[kind]}")
     return found.join(extra, "key", "left").select(
         "doc_id", *(count(k) for k in range(4)), F.sha2(listed(F.col("spans")), 256).alias("base_sha256"),
-        listed(F.concat("spans", F.coalesce("extra", F.array().cast("array<struct<start:int,kind:int,end:int>>")))).alias("spans"),
+        listed(F.concat("spans", F.coalesce("extra", F.array().cast(SPANS)))).alias("spans"),
     )

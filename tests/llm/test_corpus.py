@@ -155,6 +155,22 @@ def test_names_in_a_fixed_signature_are_taken_out(spark):
     assert not [r.text for r in disclosure.sanitise(docs).collect() if "Zebulon" in r.text or "Quorra" in r.text]
 
 
+def test_telling_terms_go_everywhere_in_a_text(spark):
+    rng = random.Random(12)
+    # made-up names, far from the made-up address and again at the end
+    texts = [prose(rng, 30) + " " + prose(rng, 30) + (" Bo" if i == 7 else "") for i in range(300)]
+    texts += [f"Zebulon Qi {prose(rng, 60)} zeb@made-up.example {prose(rng, 60)} zebulon" for _ in range(9)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    assert got[7] == texts[7] and not [t for t in got.values() if "zebulon" in t.lower() or "Qi" in t]
+    assert all(len(got[i]) > len(texts[i]) - 60 for i in range(300, 309))
+
+
+def test_terms_inside_values_stay_with_them():
+    text = "zeb zeb@zeb.example +1 202 555 0143 zeb"
+    assert disclosure.term_spans(text, disclosure.personal_spans(text), {"zeb": 5}) == [(0, 5, 3), (36, 5, 39)]
+
+
 def test_article_text_without_its_surroundings(spark):
     def page(i, body):
         return (i, f"https://News.example/{i}", f"<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><div class='cookie-notice'>Accept</div>"
